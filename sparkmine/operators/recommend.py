@@ -39,7 +39,7 @@ def utility_matrix(reviews: DataFrame, min_reviewers: int = 25,
                                             F.col("reviewerID").alias("user"),
                                             F.col("overall").alias("rating"))
     items_ok = filter_min_support(latest, "item", min_reviewers)
-    return filter_min_support(items_ok, "user", min_products)
+    return filter_min_support(items_ok, "user", min_products).select("item", "user", "rating")
 
 
 def centered_ratings(utility: DataFrame) -> DataFrame:

@@ -23,5 +23,5 @@ def persist_result(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -
     """Write a job result to a fresh folder under the checkpoint root and read it back."""
     spark = df.sparkSession
     path = write_table(df, work_dir(spark, name), partition_by)
-    out = spark.read.parquet(path)
-    return out.select(*df.columns)
+    # The schema is given so partition values (product codes) are never re-typed on read.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
