@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -24,7 +25,15 @@ def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
+def _plain(v):
+    """Time zone aware datetimes become naive UTC, as Spark returns them in a UTC session."""
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _norm(v, digits: int):
+    v = _plain(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -37,6 +46,7 @@ def _norm(v, digits: int):
 
 
 def _close(a, b, rel: float) -> bool:
+    a, b = _plain(a), _plain(b)
     if isinstance(a, float) and isinstance(b, float):
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
