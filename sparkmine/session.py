@@ -6,6 +6,7 @@ Jobs that cut lineage or write intermediate tables put them under the folder nam
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,12 +47,16 @@ def build_session(master: str | None = None, app_name: str = "sparkmine",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``, falling back to the context's checkpoint folder.
-    Raises when neither is set, since a machine-local default would break on a cluster.
+    Read from ``spark.checkpoint.dir``, falling back to the context's checkpoint folder. In
+    local mode, where every task runs on this machine, an unset folder becomes a fresh
+    temporary one; on a cluster it must be set, since a machine-local default would break.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="sparkmine-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     spark_ctx = spark.sparkContext
