@@ -25,34 +25,45 @@ def sample_keys_hash(df: DataFrame, key: str, fraction: float = 0.01, seed: int
     return sampled.withColumn(hash_col, key_hash(key, seed)) if hash_col else sampled
 
 
-def exact_sample_keys(df: DataFrame, key: str, fraction: float = 0.01, seed: int = 42,
-                      bucket_bits: int = 16) -> DataFrame:
-    """The ``floor(fraction * distinct keys)`` keys with smallest ``(h, key)``: columns key, h.
-
-    Bucket counts hold at most ``2^bucket_bits`` rows, so ranking them in one task and
-    broadcasting them is bounded whatever the data size.
+def ranked_keys(df: DataFrame, key: str, max_fraction: float, seed: int = 42,
+                bucket_bits: int = 16) -> DataFrame:
+    """Distinct keys with their hash ``h``, the number of distinct keys ``total`` and, for the
+    keys that can fall within the first ``floor(max_fraction * total)``, their 1-based rank by
+    ``(h, key)`` (NULL for the rest).
+
+    A key's rank is the number of keys in lower hash buckets plus its rank inside its own
+    bucket. Bucket counts (at most ``2^bucket_bits`` rows) are prefix-summed in one task and
+    broadcast; only buckets below the cut are ranked, each in its own window partition of
+    about ``total / 2^bucket_bits`` keys, so no task ever sorts all keys.
     """
-    if not 0.0 <= fraction <= 1.0:
+    if not 0.0 <= max_fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     keys = (df.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
             .withColumn("_h", key_hash("_key", seed))
             .withColumn("_b", F.shiftright("_h", 32 - bucket_bits)))
-    k = F.floor(F.lit(float(fraction)) * keys.select(F.count("*")).scalar()).cast("bigint")
-    buckets = keys.groupBy("_b").agg(F.count("*").alias("_cnt"))
-    before = F.coalesce(F.sum("_cnt").over(
-        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    buckets = buckets.withColumn("_before", before).withColumn("_k", k)
-    full = buckets.where(F.col("_before") + F.col("_cnt") <= F.col("_k")).select("_b")
-    edge = (buckets.where((F.col("_before") < F.col("_k"))
-                          & (F.col("_before") + F.col("_cnt") > F.col("_k")))
-            .select("_b", (F.col("_k") - F.col("_before")).alias("_need")))
-    taken_full = keys.join(F.broadcast(full), "_b", "left_semi").select("_key", "_h")
-    rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", "_key"))
-    taken_edge = (keys.join(F.broadcast(edge), "_b")
-                  .withColumn("_rank", rank).where(F.col("_rank") <= F.col("_need"))
-                  .select("_key", "_h"))
-    return (taken_full.unionByName(taken_edge)
-            .withColumnsRenamed({"_key": key, "_h": "h"}))
+    everything = Window.partitionBy()
+    buckets = (keys.groupBy("_b").agg(F.count("*").alias("_cnt"))
+               .withColumn("_before", F.coalesce(F.sum("_cnt").over(
+                   Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn("_total", F.sum("_cnt").over(everything)))
+    k_max = F.floor(F.lit(float(max_fraction)) * F.col("_total"))
+    info = F.broadcast(buckets.select("_b", "_before", "_total",
+                                      (F.col("_before") < k_max).alias("_rank_it")))
+    joined = keys.join(info, "_b")
+    in_bucket = F.row_number().over(Window.partitionBy("_b").orderBy("_h", "_key"))
+    to_rank = joined.where("_rank_it").withColumn("_rank", F.col("_before") + in_bucket)
+    rest = joined.where(~F.col("_rank_it")).withColumn("_rank", F.lit(None).cast("bigint"))
+    ranked = to_rank.unionByName(rest)
+    return ranked.select(F.col("_key").alias(key), F.col("_h").alias("h"),
+                         F.col("_total").alias("total"), F.col("_rank").cast("bigint").alias("rank"))
+
+
+def exact_sample_keys(df: DataFrame, key: str, fraction: float = 0.01, seed: int = 42,
+                      bucket_bits: int = 16) -> DataFrame:
+    """The ``floor(fraction * distinct keys)`` keys with smallest ``(h, key)``: columns key, h."""
+    ranked = ranked_keys(df, key, fraction, seed, bucket_bits)
+    k = F.floor(F.lit(float(fraction)) * F.col("total"))
+    return ranked.where(F.col("rank") <= k).select(key, "h")
 
 
 def sample_keys_exact(df: DataFrame, key: str, fraction: float = 0.01, seed: int = 42,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LINE_BLANKS_PATTERN = r"^[ \t\r\n]+|[ \t\r\n]+$"
+LINE_BLANKS = " \t\r\n"
 # Optional sign, digits with an optional point and fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -20,7 +20,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def transaction_fields(line: Column | str, key_col: int = 2) -> tuple[Column, Column, Column]:
     """(key, value, is_valid) expressions for a raw transaction line."""
     line_col = F.col(line) if isinstance(line, str) else line
-    fields = F.split(F.regexp_replace(line_col, LINE_BLANKS_PATTERN, ""), ",", -1)
+    fields = F.split(F.btrim(line_col, F.lit(LINE_BLANKS)), ",", -1)
     last = F.element_at(fields, -1)
     is_valid = F.coalesce((F.size(fields) > key_col) & last.rlike(DECIMAL_PATTERN), F.lit(False))
     key = F.when(is_valid, F.try_element_at(fields, F.lit(key_col + 1)))
@@ -29,9 +29,20 @@ def transaction_fields(line: Column | str, key_col: int = 2) -> tuple[Column, Co
 
 
 def parse_transactions(lines: DataFrame, key_col: int = 2, line: str = "line") -> DataFrame:
-    """Add ``key``, ``value`` and ``is_valid`` to a DataFrame of raw lines (narrow, no shuffle)."""
-    key, value, is_valid = transaction_fields(line, key_col)
-    return lines.withColumns({"key": key, "value": value, "is_valid": is_valid})
+    """Add ``key``, ``value`` and ``is_valid`` to a DataFrame of raw lines (narrow, no shuffle).
+
+    The split fields are projected once and the three results derived from them, so each
+    line is trimmed, split and pattern-matched a single time."""
+    fields = F.split(F.btrim(F.col(line), F.lit(LINE_BLANKS)), ",", -1)
+    staged = lines.withColumn("_fields", fields).withColumn("_last",
+                                                            F.element_at("_fields", -1))
+    ok = F.coalesce((F.size("_fields") > key_col) & F.col("_last").rlike(DECIMAL_PATTERN),
+                    F.lit(False))
+    staged = staged.withColumn("is_valid", ok)
+    return staged.withColumns({
+        "key": F.when(F.col("is_valid"), F.try_element_at("_fields", F.lit(key_col + 1))),
+        "value": F.when(F.col("is_valid"), F.col("_last").try_cast("double")),
+    }).drop("_fields", "_last")
 
 
 def valid_transactions(lines: DataFrame, key_col: int = 2) -> DataFrame:
@@ -56,7 +67,7 @@ def read_transaction_text(spark: SparkSession, path: str, key_col: int = 0,
     raw = spark.read.text(path).withColumnRenamed("value", "line")
     key, value, is_valid = transaction_fields("line", key_col)
     if strict:
-        fields = F.split(F.regexp_replace("line", LINE_BLANKS_PATTERN, ""), ",", -1)
+        fields = F.split(F.btrim(F.col("line"), F.lit(LINE_BLANKS)), ",", -1)
         return raw.select(F.element_at(fields, key_col + 1).alias("key"),
                           F.element_at(fields, -1).cast("double").alias("value"))
     return raw.where(is_valid).select(key.alias("key"), value.alias("value"))
