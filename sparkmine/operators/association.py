@@ -41,43 +41,53 @@ def word_rating_tests(observations: DataFrame, frequencies: DataFrame, n_tests:
     Returns word, n, beta, t, p, p_corrected and the same four with suffix ``_controlled``.
     A model's values are NULL when a variance is zero, the word is collinear with the control
     or there are too few observations.
+
+    The per-word sums are raw (sum x, x^2, xy, xz) so the aggregate needs no corpus values;
+    the corpus moments join the at most ``n_tests`` word rows once, as one merged scalar
+    subquery, and each later step is its own projection over named columns.
     """
     moments = observations.agg(F.count("*").alias("n"), F.avg(y).alias("my"),
                                F.avg(z).alias("mz"), F.var_pop(y).alias("vy"),
                                F.var_pop(z).alias("vz"), F.covar_pop(y, z).alias("cyz"))
-    n = moments.select("n").scalar()
-    my, mz = moments.select("my").scalar(), moments.select("mz").scalar()
-    vy, vz, cyz = (moments.select("vy").scalar(), moments.select("vz").scalar(),
-                   moments.select("cyz").scalar())
-    x, yc, zc = F.col("x"), F.col(y) - my, F.col(z) - mz
+    x = F.col("x")
     sums = frequencies.groupBy("word").agg(F.sum(x).alias("sx"), F.sum(x * x).alias("sxx"),
-                                           F.sum(x * yc).alias("sxy"), F.sum(x * zc).alias("sxz"))
-    nd = n.cast("double")
-    mean_x = F.col("sx") / nd
-    mean_xx = F.col("sxx") / nd
-    vx = mean_xx - mean_x * mean_x
-    vx_ok = vx > F.lit(ZERO_VARIANCE_TOLERANCE) * mean_xx
-    safe_vx = F.when(vx_ok, vx)
-    r_xy = (F.col("sxy") / nd) / F.sqrt(safe_vx * vy)
-    r_xz = (F.col("sxz") / nd) / F.sqrt(safe_vx * vz)
-    r_yz = cyz / F.sqrt(vy * vz)
-    with_r = sums.select("word", vx_ok.alias("_vx_ok"),
-                         F.when(vy > 0, r_xy).alias("_rxy"),
-                         F.when((vy > 0) & (vz > 0), r_xz).alias("_rxz"),
-                         F.when((vy > 0) & (vz > 0), r_yz).alias("_ryz"))
-    rxy, rxz, ryz = F.col("_rxy"), F.col("_rxz"), F.col("_ryz")
-    dof1 = (n - 2).cast("double")
-    dof2 = (n - 3).cast("double")
-    ok1 = F.coalesce(F.col("_vx_ok") & (vy > 0) & (dof1 > 0), F.lit(False))
-    denom = F.lit(1.0) - rxz * rxz
-    ok2 = F.coalesce(F.col("_vx_ok") & (vy > 0) & (vz > 0) & (dof2 > 0)
-                     & (F.abs(denom) > F.lit(1e-12)), F.lit(False))
-    beta2 = F.when(ok2, (rxy - rxz * ryz) / denom)
-    b_z = F.when(ok2, (ryz - rxz * rxy) / denom)
-    r2_2 = beta2 * rxy + b_z * ryz
-    return with_r.select("word", n.alias("n"),
-                         *_model_columns(F.when(ok1, rxy), rxy * rxy, dof1, ok1, n_tests, ""),
-                         *_model_columns(beta2, r2_2, dof2, ok2, n_tests, "_controlled"))
+                                           F.sum(x * F.col(y)).alias("sxy"),
+                                           F.sum(x * F.col(z)).alias("sxz"))
+    c = F.col
+    with_corpus = sums.select("*", *[moments.select(name).scalar().alias(name)
+                                     for name in ("n", "my", "mz", "vy", "vz", "cyz")])
+    step = (with_corpus
+            .withColumn("_mx", c("sx") / c("n"))
+            .withColumn("_mxx", c("sxx") / c("n")))
+    step = step.withColumn("_vx", c("_mxx") - c("_mx") * c("_mx"))
+    step = step.withColumn("_vx_ok", c("_vx") > F.lit(ZERO_VARIANCE_TOLERANCE) * c("_mxx"))
+    step = step.withColumns({
+        "_cxy": c("sxy") / c("n") - c("my") * c("_mx"),
+        "_cxz": c("sxz") / c("n") - c("mz") * c("_mx"),
+    })
+    y_ok, z_ok = c("vy") > 0, c("vz") > 0
+    step = step.withColumns({
+        "_rxy": F.when(c("_vx_ok") & y_ok, c("_cxy") / F.sqrt(c("_vx") * c("vy"))),
+        "_rxz": F.when(c("_vx_ok") & y_ok & z_ok, c("_cxz") / F.sqrt(c("_vx") * c("vz"))),
+        "_ryz": F.when(y_ok & z_ok, c("cyz") / F.sqrt(c("vy") * c("vz"))),
+        "_dof1": (c("n") - 2).cast("double"),
+        "_dof2": (c("n") - 3).cast("double"),
+    })
+    step = step.withColumn("_den", F.lit(1.0) - c("_rxz") * c("_rxz"))
+    ok1 = F.coalesce(c("_rxy").isNotNull() & (c("_dof1") > 0), F.lit(False))
+    ok2 = F.coalesce(c("_rxz").isNotNull() & (c("_dof2") > 0)
+                     & (F.abs(c("_den")) > F.lit(1e-12)), F.lit(False))
+    step = step.withColumns({"_ok1": ok1, "_ok2": ok2})
+    step = step.withColumns({
+        "_b2": F.when(c("_ok2"), (c("_rxy") - c("_rxz") * c("_ryz")) / c("_den")),
+        "_bz": F.when(c("_ok2"), (c("_ryz") - c("_rxz") * c("_rxy")) / c("_den")),
+    })
+    step = step.withColumn("_r2b", c("_b2") * c("_rxy") + c("_bz") * c("_ryz"))
+    return step.select(
+        "word", "n",
+        *_model_columns(F.when(c("_ok1"), c("_rxy")), c("_rxy") * c("_rxy"), c("_dof1"),
+                        c("_ok1"), n_tests, ""),
+        *_model_columns(c("_b2"), c("_r2b"), c("_dof2"), c("_ok2"), n_tests, "_controlled"))
 
 
 def top_associations(tests: DataFrame, k: int = 20) -> DataFrame:
