@@ -15,9 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmine.operators.joins import salted_self_join
 from sparkmine.operators.relational import (filter_min_support, latest_per_key, mean_center,
                                             require_fields)
 
+# Users with more ratings than this have their co-rating pairs split across join groups.
+USER_BLOCK_ROWS = 50_000
+
 # Added to each squared norm before the square root, so a zero norm gives similarity 0.
 NORM_EPSILON = 2.220446049250313e-16
 
@@ -53,7 +57,8 @@ def target_list(target_items: DataFrame, list_name: str) -> DataFrame:
             .select(F.col("asin").alias("target")).where(F.col("target").isNotNull()).distinct())
 
 
-def co_rated_pairs(centered: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+def co_rated_pairs(centered: DataFrame, targets: DataFrame | None = None,
+                   block_rows: int = USER_BLOCK_ROWS) -> DataFrame:
     """target, neighbor, user, c_target, c_neighbor for every user who rated both items.
 
     With ``targets`` the left side is restricted to the target items before the join (the
@@ -66,7 +71,8 @@ def co_rated_pairs(centered: DataFrame, targets: DataFrame | None = None) -> Dat
         left = left.join(targets.select("target"), "target", "left_semi")
     right = centered.select(F.col("item").alias("neighbor"), "user",
                             F.col("centered").alias("c_neighbor"))
-    return (left.join(right, "user").where(F.col("target") != F.col("neighbor"))
+    joined = salted_self_join(left, right, "user", "target", "neighbor", block_rows)
+    return (joined.where(F.col("target") != F.col("neighbor"))
             .select("target", "neighbor", "user", "c_target", "c_neighbor"))
 
 
@@ -89,7 +95,8 @@ def item_similarity(centered: DataFrame, targets: DataFrame, min_common: int = 2
     return sims.where((F.col("n_common") >= min_common) & (F.round("sim", 9) > 0))
 
 
-def all_pairs_similarity(centered: DataFrame, min_common: int = 2) -> DataFrame:
+def all_pairs_similarity(centered: DataFrame, min_common: int = 2,
+                         block_rows: int = USER_BLOCK_ROWS) -> DataFrame:
     """item_a < item_b, sim, n_common for every pair of items with min_common common raters.
 
     Each unordered pair is formed once (item_a < item_b), halving the join output.
@@ -97,16 +104,18 @@ def all_pairs_similarity(centered: DataFrame, min_common: int = 2) -> DataFrame:
     a = centered.select(F.col("item").alias("item_a"), "user", F.col("centered").alias("c_target"))
     b = centered.select(F.col("item").alias("item_b"), "user",
                         F.col("centered").alias("c_neighbor"))
-    pairs = a.join(b, "user").where(F.col("item_a") < F.col("item_b"))
+    pairs = salted_self_join(a, b, "user", "item_a", "item_b", block_rows).where(
+        F.col("item_a") < F.col("item_b"))
     sims = similarity_from_pairs(pairs, "item_a", "item_b")
     return sims.where(F.col("n_common") >= min_common)
 
 
-def cooccurrence_counts(utility: DataFrame) -> DataFrame:
+def cooccurrence_counts(utility: DataFrame, block_rows: int = USER_BLOCK_ROWS) -> DataFrame:
     """item_a < item_b, n_common, dot: off-diagonal upper half of (utility^T utility)."""
     a = utility.select(F.col("item").alias("item_a"), "user", F.col("rating").alias("_ra"))
     b = utility.select(F.col("item").alias("item_b"), "user", F.col("rating").alias("_rb"))
-    pairs = a.join(b, "user").where(F.col("item_a") < F.col("item_b"))
+    pairs = salted_self_join(a, b, "user", "item_a", "item_b", block_rows).where(
+        F.col("item_a") < F.col("item_b"))
     return pairs.groupBy("item_a", "item_b").agg(
         F.count("*").alias("n_common"), F.sum(F.col("_ra") * F.col("_rb")).alias("dot"))
 

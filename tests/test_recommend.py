@@ -84,3 +84,26 @@ def test_kcore_brute_force(spark):
             break
         cur = nxt
     assert got == cur
+
+
+def test_salted_self_join_equals_plain_join(spark):
+    from sparkmine.operators.joins import salted_self_join
+
+    rows = [(f"u{u}", f"i{i}", float(i)) for u in range(4) for i in range(40 if u == 0 else 5)]
+    df = spark.createDataFrame(rows, "user string, item string, r double")
+    left = df.select("user", df["item"].alias("a"), df["r"].alias("ra")).where("a < 'i3'")
+    right = df.select("user", df["item"].alias("b"), df["r"].alias("rb"))
+    plain = sorted(tuple(r) for r in left.join(right, "user").collect())
+    for block in (1, 3, 7, 1000):
+        salted = salted_self_join(left, right, "user", "a", "b", block_rows=block)
+        assert sorted(tuple(r) for r in salted.select(*left.columns, "b", "rb").collect()) == plain
+
+
+def test_hot_user_blocks_keep_similarities(spark):
+    base = cf.centered_ratings(cf.utility_matrix(reviews(spark), 2, 1))
+    t = targets(spark, ["T"])
+    plain = sorted(tuple(r) for r in cf.similarity_from_pairs(cf.co_rated_pairs(base, t)).collect())
+    split = sorted(tuple(r) for r in cf.similarity_from_pairs(
+        cf.co_rated_pairs(base, t, block_rows=1)).collect())
+    assert [p[:2] + (p[3],) for p in plain] == [s[:2] + (s[3],) for s in split]
+    assert all(abs(p[2] - s[2]) < 1e-12 for p, s in zip(plain, split))
