@@ -56,6 +56,7 @@ CASES = [
     (feed.invalid_feed_lines, feed.INVALID_FEED_LINES_SQL),
     (feed.dedupe_feed_redeliveries, feed.DEDUPE_FEED_REDELIVERIES_SQL),
     (feed.upsert_review_feed, feed.UPSERT_REVIEW_FEED_SQL),
+    (feed.item_cf_after_feed, feed.ITEM_CF_AFTER_FEED_SQL),
 ]
 
 
