@@ -70,6 +70,8 @@ class Words:
     row: np.ndarray
     bounds: np.ndarray
     code: np.ndarray
+    #: Running sums of weighted byte codes, from which codes of parts of words are taken.
+    total: np.ndarray | None = None
 
     @property
     def n_docs(self) -> int:
@@ -78,6 +80,13 @@ class Words:
     def count(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def prefix(self, size: int) -> np.ndarray:
+        """Codes of the words' first `size` bytes; 0 for words that are no longer than that."""
+        long = self.last - self.first > size
+        end = np.where(long, self.first + size, self.first)
+        code = mix((self.total[end] - self.total[self.first]) * _power_tables(len(self.total))[1][self.first], size)
+        return np.where(long, code, U64(0))
+
     def windows(self, size: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Start indices and codes of all windows of `size` words inside one document."""
         n = len(self.code)
@@ -113,7 +122,7 @@ def split(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_
     total = np.zeros(n + 1, U64)
     np.cumsum(table[data] * up[:n], out=total[1:])
     code = mix((total[last] - total[first]) * down[first])
-    return Words(data, offsets, first, last, row, bounds, code)
+    return Words(data, offsets, first, last, row, bounds, code, total)
 
 
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
