@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stays short and a lost executor costs one round at most. Rounds grow with the logarithm of
     the longest path. An empty graph gives no rows.
     """
-    links = persist_result(_star(_star(_down(edges), True), False), "components")
+    links = persist_result(_down(edges), "components")  # the steps below read their input repeatedly
     before, now = None, _checksum(links)
     while now != before:
         links = persist_result(_star(_star(links, True), False), "components")

@@ -48,7 +48,7 @@ def near_duplicates(docs: DataFrame, percent: int = 90, shingle_words: int = 3)
     docs = docs.select("doc_id", "text")
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, shingle_words))
     rows = persist_result(_signatures(docs, common, percent, shingle_words), "shingles")
-    sets = rows.where("n_shingles > 0").dropDuplicates(["set_code"])
+    sets = persist_result(rows.where("n_shingles > 0").dropDuplicates(["set_code"]), "shingle-sets")
     blocks = connected_components(_plausible_links(sets, percent))
     links = _search_blocks(docs, rows, blocks, percent, shingle_words)
     root = connected_components(links).withColumnRenamed("node", "set_code")
