@@ -28,11 +28,11 @@ from sparkmine.sources.tables import read_table
 
 #: Counters that estimate how common an n-gram is.
 COUNTERS_LOG2 = 20
-#: Bits of the parity bitmap of a document's n-grams.
-BITMAP_BITS = 1024
+#: Log2 of the least and most bits in the parity bitmap of a document's n-grams.
+BITMAP_LEVELS = (7, 15)
 #: Largest inverted list and number of n-grams that one task takes at once.
 LIST_ROWS = 4096
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 1_000_000
 
 
 def near_duplicates(docs: DataFrame, percent: int = 90, shingle_words: int = 3) -> DataFrame:
@@ -97,9 +97,16 @@ def _set_codes(row: np.ndarray, code: np.ndarray, n: np.ndarray) -> np.ndarray:
     return mix(total[end] - total[end - n] + n.astype(np.uint64), 4).view(np.int64)
 
 
+def _level(n: np.ndarray) -> np.ndarray:
+    """Log2 of the bits for a set of n members: more bits than members, within the limits."""
+    return np.clip(np.frexp(np.maximum(n, 1))[1], *BITMAP_LEVELS)
+
+
 def _signatures(docs: DataFrame, common, percent: int, size: int) -> DataFrame:
     """Each document's set code, parity bitmap and rarest n-grams.
 
+    Bitmaps grow with the sets. A document takes part at the level of its size and, near the next
+    one, at both, so similar sets meet at the larger one's level; ``bitmap`` is of level ``high``.
     Two similar sets share one of their ``n - ceil(n * percent / 100) + 1`` rarest n-grams.
     """
 
@@ -107,9 +114,12 @@ def _signatures(docs: DataFrame, common, percent: int, size: int) -> DataFrame:
         words = split(data, offsets, lower=True)
         row, code = _shingle_sets(words, size)
         n = np.bincount(row, minlength=words.n_docs)
-        bits = np.zeros((words.n_docs, BITMAP_BITS), np.uint8)
-        cell, count = np.unique(row.astype(np.int64) * BITMAP_BITS + (mix(code, 5) % np.uint64(BITMAP_BITS)).astype(np.int64), return_counts=True)
-        bits.reshape(-1)[cell] = count & 1
+        low, high = _level(n), _level(n * 100 // percent)
+        bits = 1 << high
+        ends = np.cumsum(bits)
+        cell = (ends - bits)[row] + (mix(code, 5) % bits[row].astype(np.uint64)).astype(np.int64)
+        packed = np.packbits((np.bincount(cell, minlength=ends[-1]) & 1).astype(np.uint8)).tobytes()
+        bitmaps = [packed[(e - b) // 8 : e // 8] for e, b in zip(ends.tolist(), bits.tolist())]
         rarity = common.value[_cells(code)]
         order = np.lexsort((code, rarity, row))
         kept = n + (-n * percent // 100) + 1
@@ -118,12 +128,12 @@ def _signatures(docs: DataFrame, common, percent: int, size: int) -> DataFrame:
         ends = np.concatenate([[0], np.cumsum(np.where(n > 0, kept, 0))])
         return pa.record_batch([
             rows.column("doc_id"), pa.array(n.astype(np.int64)), pa.array(_set_codes(row, code, n)),
-            pa.array([x.tobytes() for x in np.packbits(bits, axis=1)], pa.binary()),
+            pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)), pa.array(bitmaps, pa.binary()),
             pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(chosen.view(np.int64)))],
-            ["doc_id", "n_shingles", "set_code", "bitmap", "rarest"])
+            ["doc_id", "n_shingles", "set_code", "low", "high", "bitmap", "rarest"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(in_batches(block), f"doc_id {kind}, n_shingles long, set_code long, bitmap binary, rarest array<long>")
+    return docs.mapInArrow(in_batches(block), f"doc_id {kind}, n_shingles long, set_code long, low int, high int, bitmap binary, rarest array<long>")
 
 
 def _in_parts(df: DataFrame, parts: F.Column, code: str) -> DataFrame:
@@ -136,16 +146,17 @@ def _in_parts(df: DataFrame, parts: F.Column, code: str) -> DataFrame:
 
 def _plausible_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets that share a rare n-gram and may be similar; no similar pair is lost."""
-    lists = sets.select("set_code", F.explode("rarest").alias("shingle"))
-    long_enough = lists.groupBy("shingle").count().where("count > 1")
-    shared = lists.join(long_enough, "shingle").join(sets.select("set_code", "n_shingles", "bitmap"), "set_code")
+    levels = sets.select("set_code", "rarest", F.explode(F.sequence("low", "high")).alias("level"))
+    lists = levels.select("set_code", "level", F.explode("rarest").alias("shingle"))
+    long_enough = lists.groupBy("shingle", "level").count().where("count > 1")
+    shared = lists.join(long_enough, ["shingle", "level"]).join(sets.select("set_code", "n_shingles", "bitmap"), "set_code")
     shared = _in_parts(shared, F.ceil(F.col("count") / LIST_ROWS), "set_code")
-    key = ["shingle", "i", "j"]
+    key = ["level", "shingle", "i", "j"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, key):
+        for group in (part for rows in whole_groups(batches, key) for part in _by_level(rows)):
             sizes, codes = (group.column(c).to_numpy() for c in ("n_shingles", "set_code"))
-            bitmap = np.frombuffer(b"".join(group.column("bitmap").to_pylist()), np.uint64).reshape(len(codes), -1)
+            bitmap = _bitmaps(group.column("bitmap"), 1 << group.column("level")[0].as_py())
             new = np.zeros(len(codes), bool)
             new[0] = True
             for c in key:
@@ -160,6 +171,22 @@ def _plausible_links(sets: DataFrame, percent: int) -> DataFrame:
     return placed.mapInArrow(search, "a long, b long")
 
 
+def _by_level(rows: pa.Table) -> Iterator[pa.Table]:
+    """Runs of rows of one level, which come sorted by it."""
+    level = rows.column("level").to_numpy()
+    cuts = np.concatenate([[0], np.flatnonzero(level[1:] != level[:-1]) + 1, [len(level)]])
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        yield rows.slice(a, b - a)
+
+
+def _bitmaps(column: pa.ChunkedArray, bits: int) -> np.ndarray:
+    """A row of 64-bit words for each bitmap; those of the next level are folded in two."""
+    out = np.zeros((len(column), bits // 64), np.uint64)
+    for i, x in enumerate(column.to_pylist()):
+        out[i] = np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, bits // 64), axis=0)
+    return out
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.Table]:
     """Sorted rows again, cut only between groups of equal keys."""
     held: list[pa.RecordBatch] = []
