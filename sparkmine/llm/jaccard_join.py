@@ -97,9 +97,13 @@ def _set_codes(row: np.ndarray, code: np.ndarray, n: np.ndarray) -> np.ndarray:
     return mix(total[end] - total[end - n] + n.astype(np.uint64), 4).view(np.int64)
 
 
-def _level(n: np.ndarray) -> np.ndarray:
-    """Log2 of the bits for a set of n members: more bits than members, within the limits."""
-    return np.clip(np.frexp(np.maximum(n, 1))[1], *BITMAP_LEVELS)
+def _level(n: np.ndarray, percent: int) -> np.ndarray:
+    """Log2 of the bits for a set of n members, within the limits.
+
+    The less similar sets may be, the more bits it takes to tell them from unrelated ones: over
+    n / 2 at 90 percent and over n at 80.
+    """
+    return np.clip(np.frexp(np.maximum(n * (100 - percent) // 20, 1))[1], *BITMAP_LEVELS)
 
 
 def _signatures(docs: DataFrame, common, percent: int, size: int) -> DataFrame:
@@ -114,7 +118,7 @@ def _signatures(docs: DataFrame, common, percent: int, size: int) -> DataFrame:
         words = split(data, offsets, lower=True)
         row, code = _shingle_sets(words, size)
         n = np.bincount(row, minlength=words.n_docs)
-        low, high = _level(n), _level(n * 100 // percent)
+        low, high = _level(n, percent), _level(n * 100 // percent, percent)
         bits = 1 << high
         ends = np.cumsum(bits)
         cell = (ends - bits)[row] + (mix(code, 5) % bits[row].astype(np.uint64)).astype(np.int64)
