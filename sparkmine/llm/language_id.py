@@ -82,8 +82,10 @@ def fit_language_model(labelled: DataFrame, per_language: int = 600, dimensions:
     documents are rejected, so that `rejected_share` of rightly labelled ones would be. Null
     languages, and texts that are null or have no letters, are left out.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = labelled.select("lang", "text").where("lang is not null and text rlike '\\\\p{L}'").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("code")).where("lang is not null and text rlike '\\\\p{L}'")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("code"))
+    last = labelled.select("lang", "code").distinct().withColumn("place", place).where(F.col("place") <= per_language).groupBy("lang").agg(F.max("code").alias("last"))
+    sample = labelled.join(last, "lang").where("code <= last").dropDuplicates(["lang", "code"])
 
     def count(rows, data, offsets):
         out = []
