@@ -28,7 +28,7 @@ def t_tail_one_sided(t: Column, dof: Column) -> Column:
 
 
 def t_from_r2(beta: Column, r2: Column, dof: Column) -> Column:
-    """t = beta * sqrt(dof / (1 - R2)); infinite (signed like beta) when R2 reaches 1."""
+    """t = beta * sqrt(dof / (1 - R2)); infinite (signed like beta) when R2 is 1 but for rounding."""
     resid = F.lit(1.0) - r2
     inf = F.when(beta < 0, F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
-    return F.when(resid <= 0, inf).otherwise(beta * F.sqrt(dof / resid))
+    return F.when(resid <= ZERO_VARIANCE_TOLERANCE, inf).otherwise(beta * F.sqrt(dof / resid))

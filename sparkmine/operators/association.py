@@ -117,7 +117,8 @@ def grouped_ols(df: DataFrame, by: str, x: str, y: str) -> DataFrame:
     dof = (F.col("n") - 2).cast("double")
     ok = (F.col("_vx") > 0) & (F.col("_vy") > 0) & (dof > 0)
     beta = F.when(ok, F.col("_c") / F.sqrt(F.col("_vx") * F.col("_vy")))
-    beta = F.when(beta > 1.0, 1.0).when(beta < -1.0, -1.0).otherwise(beta)
+    exact = F.lit(1.0) - F.abs(beta) <= ZERO_VARIANCE_TOLERANCE / 2  # a perfect fit, but for rounding
+    beta = F.when(exact, F.signum(beta)).otherwise(beta)
     t = t_from_r2(beta, beta * beta, dof)
     return sums.select(by, "n", beta.alias("beta"), F.when(ok, t).alias("t"),
                        F.when(ok, t_tail_one_sided(t, dof)).alias("p"))

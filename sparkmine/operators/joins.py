@@ -10,22 +10,39 @@ one block, so the join is unchanged for them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_key_blocks(rows: DataFrame, key: str, block_rows: int = 50_000,
-                   max_hot: int = 10_000) -> DataFrame:
-    """``key, _blocks`` for the (at most ``max_hot``) heaviest keys with more than
-    ``block_rows`` rows. The bound on its size is what allows broadcasting it."""
+#: Parts into which the rows of one group are dealt when group values are joined to them.
+GROUP_PARTS = 16
+
+
+def join_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``rows`` with the one row of ``values`` of their group (inner join on ``by``).
+
+    An aggregate shares its key's partitioning with the join, which keeps adaptive execution from
+    splitting a hot key. So each group's value is repeated for ``GROUP_PARTS`` parts and rows
+    are dealt to one of them by their content.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(GROUP_PARTS)).cast("int"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1)))
+    return dealt.join(values.withColumn("_part", parts), [*by, "_part"]).drop("_part")
+
+
+def hot_key_blocks(rows: DataFrame, key: str, block_rows: int = 50_000) -> DataFrame:
+    """``key, _blocks`` for every key with more than ``block_rows`` rows. There are at most
+    (rows / ``block_rows``) of them; the join strategy is left to adaptive execution."""
     counts = rows.groupBy(key).agg(F.count("*").alias("_m"))
-    hot = counts.where(F.col("_m") > block_rows).orderBy(F.desc("_m")).limit(max_hot)
+    hot = counts.where(F.col("_m") > block_rows)
     return hot.select(key, F.ceil(F.col("_m") / F.lit(block_rows)).cast("int").alias("_blocks"))
 
 
 def _blocked(side: DataFrame, key: str, item: str, blocks: DataFrame, own: str,
              other: str) -> DataFrame:
-    with_n = side.join(F.broadcast(blocks), key, "left").withColumn(
+    with_n = side.join(blocks, key, "left").withColumn(
         "_n", F.coalesce(F.col("_blocks"), F.lit(1)))
     return (with_n.withColumn(own, F.pmod(F.xxhash64(item), F.col("_n")).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
@@ -33,14 +50,13 @@ def _blocked(side: DataFrame, key: str, item: str, blocks: DataFrame, own: str,
 
 
 def salted_self_join(left: DataFrame, right: DataFrame, key: str, left_item: str,
-                     right_item: str, block_rows: int = 50_000,
-                     max_hot: int = 10_000) -> DataFrame:
+                     right_item: str, block_rows: int = 50_000) -> DataFrame:
     """Inner equi join of ``left`` and ``right`` on ``key`` that splits hot keys into blocks.
 
     ``right`` holds all rows of each key (its counts decide the blocks); ``left`` may be a
     subset (for example the target items only). The result equals ``left.join(right, key)``.
     """
-    blocks = hot_key_blocks(right, key, block_rows, max_hot)
+    blocks = hot_key_blocks(right, key, block_rows)
     lb = _blocked(left, key, left_item, blocks, "_bl", "_br")
     rb = _blocked(right, key, right_item, blocks, "_br", "_bl")
     return lb.join(rb, [key, "_bl", "_br"]).drop("_bl", "_br")

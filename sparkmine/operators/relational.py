@@ -5,9 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmine.operators.joins import join_group_values
+
 
 def require_fields(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where every listed column is non-null, projected to exactly those columns."""
@@ -29,39 +31,34 @@ def filter_keys(df: DataFrame, key: str, keys: DataFrame | Sequence) -> DataFram
 def filter_min_support(df: DataFrame, key: str, min_count: int) -> DataFrame:
     """All rows of the groups of ``key`` with at least ``min_count`` rows.
 
-    Counts come from a partially aggregated group-by (a hot key costs one row per map task)
-    and are applied with a semi join that adaptive execution broadcasts or skew-splits.
+    Counts come from a partially aggregated group-by (a hot key costs one row per map task),
+    and the rows of a hot key are spread over several tasks when the counts are joined to them.
     """
     supported = df.groupBy(key).count().where(F.col("count") >= min_count).select(key)
-    return df.join(supported, key, "left_semi")
+    return join_group_values(df, supported, [key]).select(*df.columns)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    cols: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` values, compared left to right.
 
-    Expressed as ``max(struct(order..., rest...))`` so it is a hash aggregate with a map-side
-    partial step rather than a window that sorts every group. Rows tied on ``order`` resolve
-    by the remaining columns, deterministically.
+    Rows are shuffled once by key and ranked. Rows tied on ``order`` resolve by the remaining
+    columns, greatest first, so the result doesn't depend on the order of arrival.
     """
     keys, order = list(keys), list(order)
     cols = [c for c in (cols if cols is not None else df.columns) if c not in keys]
     rest = [c for c in cols if c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in cols])
+    latest_first = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order + rest])
+    ranked = df.select(*keys, *cols).withColumn("_place", F.row_number().over(latest_first))
+    return ranked.where(F.col("_place") == 1).drop("_place")
 
 
 def mean_center(df: DataFrame, value: str, by: Sequence[str], out: str = "centered") -> DataFrame:
     """Add ``value - mean(value)`` within each group of ``by``."""
     by = list(by)
     means = df.groupBy(*by).agg(F.avg(value).alias("_mean"))
-    return df.join(means, by).withColumn(out, F.col(value) - F.col("_mean")).drop("_mean")
-
-
-def drop_known(candidates: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Anti join: candidate rows whose key is not already in ``known``."""
-    return candidates.join(known.select(*keys), list(keys), "left_anti")
+    joined = join_group_values(df, means, by)
+    return joined.withColumn(out, F.col(value) - F.col("_mean")).drop("_mean")
 
 
 def set_difference(members: DataFrame, label: str = "label", element: str = "element",
@@ -83,8 +80,7 @@ def support_counts(df: DataFrame, key: str, name: str) -> DataFrame:
     return df.groupBy(key).agg(F.count("*").alias(name))
 
 
-def kcore(df: DataFrame, item: str, user: str, min_item: int, min_user: int,
-          max_rounds: int = 1000) -> DataFrame:
+def kcore(df: DataFrame, item: str, user: str, min_item: int, min_user: int) -> DataFrame:
     """Largest subset of rows where every item has ``min_item`` rows and every user
     ``min_user`` rows, found by removing failing items and users until nothing changes.
 
@@ -95,15 +91,11 @@ def kcore(df: DataFrame, item: str, user: str, min_item: int, min_user: int,
 
     checkpoint_root(df.sparkSession)
     current = df.checkpoint(eager=True)
-    size = current.count()
-    for _ in range(max_rounds):
+    size, before = current.count(), None
+    while size != before:
         items = support_counts(current, item, "_n").where(F.col("_n") >= min_item).select(item)
         users = support_counts(current, user, "_n").where(F.col("_n") >= min_user).select(user)
         nxt = current.join(items, item, "left_semi").join(users, user, "left_semi")
         nxt = nxt.checkpoint(eager=True)
-        new_size = nxt.count()
-        current = nxt
-        if new_size == size:
-            break
-        size = new_size
+        current, before, size = nxt, size, nxt.count()
     return current

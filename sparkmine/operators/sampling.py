@@ -68,11 +68,17 @@ def exact_sample_keys(df: DataFrame, key: str, fraction: float = 0.01, seed: int
 
 def sample_keys_exact(df: DataFrame, key: str, fraction: float = 0.01, seed: int = 42,
                       hash_col: str | None = "h") -> DataFrame:
-    """All rows of the exact-size key sample, optionally with the key hash as a column."""
+    """All rows of the exact-size key sample, optionally with the key hash as a column.
+
+    The sample is every key up to the last sampled ``(h, key)``, one pair that all tasks compare
+    their rows with, so the rows themselves are not shuffled."""
     chosen = exact_sample_keys(df, key, fraction, seed)
-    if hash_col:
-        return df.join(chosen.withColumnRenamed("h", hash_col), key)
-    return df.join(chosen.select(key), key, "left_semi")
+    last = chosen.agg(F.max(F.struct("h", key)).alias("_last"))
+    h = hash_col or "_h"
+    rows = df.withColumn(h, key_hash(key, seed)).crossJoin(F.broadcast(last))
+    within = (F.col(h) < F.col("_last.h")) | ((F.col(h) == F.col("_last.h"))
+                                              & (F.col(key) <= F.col(f"_last.{key}")))
+    return rows.where(within).drop("_last", *([] if hash_col else [h]))
 
 
 def sample_stats(sampled: DataFrame, key: str, value: str) -> DataFrame:

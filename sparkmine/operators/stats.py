@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmine.operators.joins import join_group_values
+
 
 def moment_columns(value: Column | str) -> list[Column]:
     """Aggregate expressions n, total, sum_sq, mean, stddev over non-null values."""
@@ -36,11 +38,11 @@ def moment_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
 def zscore(df: DataFrame, value: str, by: Sequence[str], out: str = "z") -> DataFrame:
     """Add ``(value - group mean) / group population stddev``; NULL when the stddev is 0.
 
-    Group statistics are aggregated (partial aggregation, no skew) and joined back on the
-    group key, which adaptive execution broadcasts or skew-splits at run time.
+    Group statistics are aggregated with a map-side step and joined back so that the rows of a
+    hot group are spread over several tasks.
     """
     by = list(by)
     stats = df.groupBy(*by).agg(F.avg(value).alias("_mean"), F.stddev_pop(value).alias("_sd"))
-    joined = df.join(stats, by) if by else df.join(stats)
+    joined = join_group_values(df, stats, by) if by else df.join(stats)
     z = F.when(F.col("_sd") > 0, (F.col(value) - F.col("_mean")) / F.col("_sd"))
     return joined.withColumn(out, z).drop("_mean", "_sd")

@@ -4,7 +4,7 @@ partially aggregated group-by, so very frequent words never gather in one task."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions.text import LETTERS, char_count, review_tokens, whitespace_words
@@ -64,21 +64,32 @@ def top_vocabulary(counts: DataFrame, n_words: int = 1000) -> DataFrame:
     return top.select(rank.cast("bigint").alias("rank"), "word", "count")
 
 
-def relative_frequency(tokenized: DataFrame, vocabulary: DataFrame, id_col: str,
+def relative_frequency(tokenized: DataFrame, vocabulary: DataFrame,
                        keep: tuple[str, ...] = (), tokens: str = "tokens",
                        n_distinct: str = "n_distinct") -> DataFrame:
     """Sparse relative frequency of vocabulary words per document.
 
-    One row per (document, vocabulary word present): ``id_col``, ``keep`` columns, word,
+    One row per (document, vocabulary word present): the ``keep`` columns, word,
     rel_freq = occurrences / distinct tokens of the document (all tokens, not only vocabulary
     ones). The vocabulary is a bounded top-n table and is broadcast; absent words give no row.
     """
-    exploded = tokenized.select(id_col, *keep, n_distinct, F.explode(tokens).alias("word"))
+    # Sorted in a projection of its own, so that it is done once for each document.
+    ordered = tokenized.withColumn("_ordered", F.array_sort(tokens))
+    counted = ordered.withColumn("_counts", word_runs(F.col("_ordered")))
+    exploded = counted.select(*keep, n_distinct, F.inline("_counts"))
     vocab = F.broadcast(vocabulary.select("word").distinct())
-    hits = exploded.join(vocab, "word", "left_semi")
-    grouped = hits.groupBy(id_col, *keep, n_distinct, "word").agg(F.count("*").alias("_occ"))
-    return grouped.select(id_col, *keep, "word",
-                          (F.col("_occ") / F.col(n_distinct)).alias("rel_freq"))
+    return exploded.join(vocab, "word", "left_semi").select(
+        *keep, "word", (F.col("_occ") / F.col(n_distinct)).alias("rel_freq"))
+
+
+def word_runs(ordered: Column) -> Column:
+    """Array of (word, _occ): the runs of equal words in a sorted array, without a shuffle."""
+    places = F.when(F.size(ordered) > 0, F.sequence(F.lit(1), F.size(ordered)))
+    ends = F.filter(places, lambda i: (i == F.size(ordered))
+                    | (F.get(ordered, i - 1) != F.get(ordered, i)))
+    return F.transform(F.arrays_zip(ends.alias("end"), F.concat(F.array(F.lit(0)), ends).alias("before")),
+                       lambda r: F.struct(F.get(ordered, r["end"] - 1).alias("word"),
+                                          (r["end"] - r["before"]).alias("_occ")))
 
 
 def approx_top_words(df: DataFrame, tokens: str = "tokens", k: int = 1000,

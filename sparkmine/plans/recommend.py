@@ -203,7 +203,7 @@ def item_cf_all_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete the whole utility matrix; written partitioned by item."""
     completed = cf.item_cf_all(_reviews(spark, tables_dir), MIN_REVIEWERS, MIN_PRODUCTS, 2,
                                NEIGHBORS, 2)
-    return persist_result(completed.repartition("item"), "item_cf_all_items",
+    return persist_result(completed.hint("rebalance", F.col("item")), "item_cf_all_items",
                           partition_by=["item"])
 
 
@@ -223,7 +223,7 @@ def top_neighbors_all_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 most similar products of every product; written partitioned by item."""
     sims = cf.all_pairs_similarity(cf.centered_ratings(utility(spark, tables_dir)))
     top = cf.top_neighbors(cf.symmetric_neighbors(sims), NEIGHBORS, key="item")
-    return persist_result(top.repartition("item"), "top_neighbors_all_items",
+    return persist_result(top.hint("rebalance", F.col("item")), "top_neighbors_all_items",
                           partition_by=["item"])
 
 

@@ -3,7 +3,6 @@ review texts."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,13 +106,10 @@ def top_review_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _frequencies(tokenized: DataFrame) -> DataFrame:
-    """Relative frequencies of the top words. Reviews carry no id, so each tokenised review
-    gets one from its position in the scan (stable for a given input and partitioning);
-    repeated reviews stay separate observations."""
+    """Relative frequencies of the top words. Words are counted inside each review, so repeated
+    reviews stay separate observations."""
     vocab = tx.top_vocabulary(tx.word_count(tokenized), N_WORDS)
-    with_id = (tokenized if "review_id" in tokenized.columns
-               else tokenized.withColumn("review_id", F.monotonically_increasing_id()))
-    return tx.relative_frequency(with_id, vocab, "review_id", keep=("overall", "verified"))
+    return tx.relative_frequency(tokenized, vocab, keep=("overall", "verified"))
 
 
 REVIEW_RELATIVE_FREQUENCY_SQL = TOKENIZED_SQL + """
@@ -136,12 +132,8 @@ def approx_top_review_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_rating_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vocabulary word: regression of rating on relative frequency, without and with
     verified purchase as control, with one-sided p-values and Bonferroni correction."""
-    # Tokens feed three aggregates (vocabulary, frequencies, corpus moments): tokenise once and
-    # keep the result (spilling to disk; recomputed from the scan if an executor is lost).
-    tokenized = (tokenized_reviews(spark, tables_dir)
-                 .select("overall", "verified", "tokens", "n_distinct")
-                 .withColumn("review_id", F.monotonically_increasing_id())
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+    tokenized = tokenized_reviews(spark, tables_dir).select("overall", "verified", "tokens",
+                                                            "n_distinct")
     observations = tokenized.select(F.col("overall").alias("y"),
                                     F.col("verified").cast("double").alias("z"))
     freqs = _frequencies(tokenized).select("word", F.col("rel_freq").alias("x"),

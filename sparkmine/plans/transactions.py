@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import sampling
 from sparkmine.operators.stats import moment_stats
-from sparkmine.plans.io import write_table
+from sparkmine.plans.io import write_outcomes
 from sparkmine.session import work_dir
 from sparkmine.sources.tables import read_table
 from sparkmine.sources.transactions import (invalid_transactions, parse_transactions,
@@ -45,7 +45,7 @@ def transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 PARSE_TXN_LINES_SQL = VALID_TXN_SQL + "SELECT line_id, key, value FROM txn"
 
 
-def parse_txn_log(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+def parse_txn_log(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Validate the log in one pass and write it once, split by outcome into ``typed``
     (line_id, key, value) and ``quarantine`` (line_id, source_file, line) partitions.
     Valid plus quarantined lines equal the input."""
@@ -56,14 +56,13 @@ def parse_txn_log(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[st
         F.when(~ok, F.col("source_file")).alias("source_file"),
         F.when(~ok, F.col("line")).alias("line"),
         F.when(ok, "typed").otherwise("quarantine").alias("status"))
-    write_table(split, out_dir, partition_by=["status"])
-    return {"typed": f"{out_dir}/status=typed", "quarantine": f"{out_dir}/status=quarantine"}
+    return write_outcomes(split, out_dir)
 
 
 def parse_txn_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed transactions, written together with the quarantine of invalid lines."""
-    paths = parse_txn_log(spark, tables_dir, work_dir(spark, "parse_txn_lines"))
-    return spark.read.parquet(paths["typed"]).select("line_id", "key", "value")
+    written = parse_txn_log(spark, tables_dir, work_dir(spark, "parse_txn_lines"))
+    return written.where("status = 'typed'").select("line_id", "key", "value")
 
 
 INVALID_TXN_LINES_SQL = VALID_TXN_SQL + "SELECT line_id, source_file, line FROM checked WHERE NOT ok"
@@ -216,8 +215,7 @@ def sampler_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     txn = transactions(spark, tables_dir)
     parts = []
     for fraction in DEMO_FRACTIONS:
-        exact_keys = sampling.exact_sample_keys(txn, "key", fraction, SEED).select("key")
-        exact = txn.join(exact_keys, "key", "left_semi")
+        exact = sampling.sample_keys_exact(txn, "key", fraction, SEED, hash_col=None)
         hashed = _hash_rows(txn, fraction)
         for name, rows in (("exact", exact), ("hash", hashed)):
             parts.append(sampling.sample_stats(rows, "key", "value").select(

@@ -19,31 +19,39 @@ FEED_LINE_SCHEMA = StructType([StructField("line_id", LongType()),
 FEED_COLUMNS = ["line_id", "received_at"] + REVIEW_COLUMNS
 
 
-def feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of raw feed lines from Parquet files landing in ``source_dir``."""
-    return (spark.readStream.schema(FEED_LINE_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+def feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of raw feed lines from Parquet files landing in ``source_dir``.
+
+    A micro-batch takes all files that have landed, or ``max_files_per_trigger`` of them."""
+    reader = spark.readStream.schema(FEED_LINE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def start_feed_ingest(spark: SparkSession, source_dir: str, sink_dir: str, quarantine_dir: str,
-                      checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                      checkpoint_dir: str, available_now: bool = True,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Validate each micro-batch: typed records appended to ``sink_dir``, malformed lines
     (line_id, received_at, line) to ``quarantine_dir``, each exactly once. No watermark, so
     late records are never dropped."""
-    parsed = parse_review_lines(feed_stream(spark, source_dir))
+    parsed = parse_review_lines(feed_stream(spark, source_dir, max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(batch.where("is_valid").select(*FEED_COLUMNS), sink_dir, batch_id)
-        write_batch(batch.where(~F.col("is_valid")).select("line_id", "received_at", "line"),
-                    quarantine_dir, batch_id)
-        batch.unpersist()
+        try:
+            write_batch(batch.where("is_valid").select(*FEED_COLUMNS), sink_dir, batch_id)
+            write_batch(batch.where(~F.col("is_valid")).select("line_id", "received_at", "line"),
+                        quarantine_dir, batch_id)
+        finally:
+            batch.unpersist()
 
     return start_batches(parsed, checkpoint_dir, handle, available_now=available_now)
 
 
 def start_feed_upsert(spark: SparkSession, source_dir: str, table_dir: str,
-                      checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                      checkpoint_dir: str, available_now: bool = True,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Merge each micro-batch of valid feed records into the review table at ``table_dir``.
 
     The table is kept merge-on-read: each batch, reduced to its latest record per
@@ -52,7 +60,7 @@ def start_feed_upsert(spark: SparkSession, source_dir: str, table_dir: str,
     a maximum, so arrival order never matters: a late record cannot replace a newer one, and a
     replayed batch rewrites its own change set only.
     """
-    parsed = parse_review_lines(feed_stream(spark, source_dir)).where("is_valid")
+    parsed = parse_review_lines(feed_stream(spark, source_dir, max_files_per_trigger)).where("is_valid")
     usable = parsed.where(F.col("asin").isNotNull() & F.col("reviewerID").isNotNull()
                           & F.col("overall").isNotNull() & F.col("unixReviewTime").isNotNull())
 
@@ -90,10 +98,11 @@ def compact_review_table(spark: SparkSession, table_dir: str, out_dir: str) -> s
 
 
 def start_feed_word_count(spark: SparkSession, source_dir: str, sink_dir: str,
-                          checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                          checkpoint_dir: str, available_now: bool = True,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running review-token counts of valid feed records; each micro-batch appends the
     changed counts to a keyed update log (read with ``read_latest_per_key``)."""
-    parsed = parse_review_lines(feed_stream(spark, source_dir))
+    parsed = parse_review_lines(feed_stream(spark, source_dir, max_files_per_trigger))
     texts = parsed.where(F.col("is_valid") & F.col("reviewText").isNotNull())
     counts = (texts.select(F.explode(review_tokens("reviewText")).alias("word"))
               .groupBy("word").agg(F.count("*").alias("count")))
@@ -105,10 +114,11 @@ def start_feed_word_count(spark: SparkSession, source_dir: str, sink_dir: str,
 
 
 def start_daily_item_ratings(spark: SparkSession, source_dir: str, sink_dir: str,
-                             checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                             checkpoint_dir: str, available_now: bool = True,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running per-product, per-UTC-day review count and mean rating. There is no watermark:
     a late record updates its own day however old it is. State grows with (product, day)."""
-    parsed = parse_review_lines(feed_stream(spark, source_dir))
+    parsed = parse_review_lines(feed_stream(spark, source_dir, max_files_per_trigger))
     rows = parsed.where(F.col("is_valid") & F.col("asin").isNotNull()
                         & F.col("overall").isNotNull() & F.col("unixReviewTime").isNotNull())
     day = F.date_from_unix_date(F.floor(F.col("unixReviewTime") / 86400).cast("int"))

@@ -17,37 +17,45 @@ TXN_LINE_SCHEMA = StructType([StructField("line_id", LongType()),
 
 
 def txn_line_stream(spark: SparkSession, source_dir: str,
-                    max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of raw transaction lines from Parquet files landing in ``source_dir``."""
-    return (spark.readStream.schema(TXN_LINE_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of raw transaction lines from Parquet files landing in ``source_dir``.
+
+    A micro-batch takes all files that have landed, or ``max_files_per_trigger`` of them."""
+    reader = spark.readStream.schema(TXN_LINE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def start_txn_lines(spark: SparkSession, source_dir: str, sink_dir: str, quarantine_dir: str,
                     checkpoint_dir: str, key_col: int = 2,
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Parse each micro-batch of lines into typed rows (line_id, key, value) appended to
     ``sink_dir`` and quarantine invalid lines (line_id, source_file, line) once."""
-    parsed = parse_transactions(txn_line_stream(spark, source_dir), key_col)
+    parsed = parse_transactions(txn_line_stream(spark, source_dir, max_files_per_trigger), key_col)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(batch.where("is_valid").select("line_id", "key", "value"), sink_dir, batch_id)
-        write_batch(batch.where(~F.col("is_valid")).select("line_id", "source_file", "line"),
-                    quarantine_dir, batch_id)
-        batch.unpersist()
+        try:
+            write_batch(batch.where("is_valid").select("line_id", "key", "value"), sink_dir, batch_id)
+            write_batch(batch.where(~F.col("is_valid")).select("line_id", "source_file", "line"),
+                        quarantine_dir, batch_id)
+        finally:
+            batch.unpersist()
 
     return start_batches(parsed, checkpoint_dir, handle, available_now=available_now)
 
 
 def start_sampled_txn_stats(spark: SparkSession, source_dir: str, sink_dir: str,
                             checkpoint_dir: str, fraction: float = 0.02, seed: int = 42,
-                            key_col: int = 2, available_now: bool = True) -> StreamingQuery:
+                            key_col: int = 2, available_now: bool = True,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running n, mean and population stddev over the hash sample of keys.
 
     A global streaming aggregate: its state is one fixed-size buffer (count, mean, M2), never
     rows or keys. The result is emitted after every micro-batch."""
-    parsed = parse_transactions(txn_line_stream(spark, source_dir), key_col)
+    parsed = parse_transactions(txn_line_stream(spark, source_dir, max_files_per_trigger), key_col)
     sampled = parsed.where(F.col("is_valid") & in_hash_sample("key", fraction, seed))
     stats = sampled.agg(F.count("value").alias("n"), F.avg("value").alias("mean"),
                         F.stddev_pop("value").alias("stddev"))
@@ -60,10 +68,11 @@ def start_sampled_txn_stats(spark: SparkSession, source_dir: str, sink_dir: str,
 
 def start_txn_stats_by_user(spark: SparkSession, source_dir: str, sink_dir: str,
                             checkpoint_dir: str, key_col: int = 2,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running per-key n, total, sum_sq, mean and population stddev; each micro-batch
     appends the keys it changed to a keyed update log (read with ``read_latest_per_key``)."""
-    parsed = parse_transactions(txn_line_stream(spark, source_dir), key_col)
+    parsed = parse_transactions(txn_line_stream(spark, source_dir, max_files_per_trigger), key_col)
     stats = parsed.where("is_valid").groupBy("key").agg(
         F.count("value").alias("n"), F.sum("value").alias("total"),
         F.sum(F.col("value") * F.col("value")).alias("sum_sq"), F.avg("value").alias("mean"),

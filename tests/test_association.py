@@ -27,7 +27,7 @@ def fit(spark, rows, n_tests=1000):
                                "rid long, overall double, reviewText string, verified boolean")
     tok = tx.tokenize_reviews(df)
     vocab = tx.top_vocabulary(tx.word_count(tok), 1000)
-    freq = tx.relative_frequency(tok, vocab, "rid", keep=("overall", "verified")).select(
+    freq = tx.relative_frequency(tok, vocab, keep=("overall", "verified")).select(
         "word", F.col("rel_freq").alias("x"), F.col("overall").alias("y"),
         F.col("verified").cast("double").alias("z"))
     obs = tok.select(F.col("overall").alias("y"), F.col("verified").cast("double").alias("z"))

@@ -71,7 +71,7 @@ def test_vocabulary_ties_and_relative_frequency(spark):
     assert [(r["rank"], r["word"], r["count"]) for r in vocab.collect()] == [
         (1, "good", 4), (2, "fit", 2)]
     freq = {(r["rid"], r["word"]): r["rel_freq"]
-            for r in tx.relative_frequency(tok, vocab, "rid").collect()}
+            for r in tx.relative_frequency(tok, vocab, keep=("rid",)).collect()}
     assert freq == {(1, "good"): 3.0, (2, "good"): 1 / 3, (2, "fit"): 1 / 3, (3, "fit"): 0.5}
 
 
