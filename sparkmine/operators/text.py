@@ -73,8 +73,8 @@ def relative_frequency(tokenized: DataFrame, vocabulary: DataFrame,
     rel_freq = occurrences / distinct tokens of the document (all tokens, not only vocabulary
     ones). The vocabulary is a bounded top-n table and is broadcast; absent words give no row.
     """
-    # Sorted in a projection of its own, so that it is done once for each document.
-    ordered = tokenized.withColumn("_ordered", F.array_sort(tokens))
+    # Sorted by a generator, which keeps the optimizer from repeating it for each word.
+    ordered = tokenized.select("*", F.explode(F.array(F.sort_array(tokens))).alias("_ordered"))
     counted = ordered.withColumn("_counts", word_runs(F.col("_ordered")))
     exploded = counted.select(*keep, n_distinct, F.inline("_counts"))
     vocab = F.broadcast(vocabulary.select("word").distinct())
