@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 HASH_RANGE = 2 ** 32
 
 
-def key_hash(key: Column | str, seed: int = 42) -> Column:
+def key_hash(key: Column | str, seed: Column | int = 42) -> Column:
     """Unsigned 32-bit seeded hash of a string key, as bigint in [0, 2^32)."""
     key_col = F.col(key) if isinstance(key, str) else key
-    digest = F.md5(F.concat(F.lit(f"{int(seed)}:"), key_col))
+    seed_col = seed if isinstance(seed, Column) else F.lit(int(seed))
+    digest = F.md5(F.concat(seed_col.cast("string"), F.lit(":"), key_col))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
 
 

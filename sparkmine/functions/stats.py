@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Smallest relative variance treated as non-zero when a variance is computed from raw sums.
 ZERO_VARIANCE_TOLERANCE = 1e-12
+# Coefficients and unexplained shares below this are 0 but for rounding.
+ROUNDING = 1e-9
 
 
 def regularized_beta(x: Column, a: Column, b: Column) -> Column:
@@ -28,7 +30,8 @@ def t_tail_one_sided(t: Column, dof: Column) -> Column:
 
 
 def t_from_r2(beta: Column, r2: Column, dof: Column) -> Column:
-    """t = beta * sqrt(dof / (1 - R2)); infinite (signed like beta) when R2 is 1 but for rounding."""
+    """t = beta * sqrt(dof / (1 - R2)). When R2 is 1 but for rounding, t is infinite with the sign
+    of beta, and NULL when beta is 0."""
     resid = F.lit(1.0) - r2
-    inf = F.when(beta < 0, F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
-    return F.when(resid <= ZERO_VARIANCE_TOLERANCE, inf).otherwise(beta * F.sqrt(dof / resid))
+    inf = F.when(beta < 0, F.lit(float("-inf"))).when(beta > 0, F.lit(float("inf")))
+    return F.when(resid < ROUNDING, inf).otherwise(beta * F.sqrt(dof / resid))

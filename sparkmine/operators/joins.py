@@ -21,7 +21,7 @@ GROUP_PARTS = 16
 
 
 def join_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``rows`` with the one row of ``values`` of their group (inner join on ``by``).
+    """``rows`` with the few rows of ``values`` of their group (inner join on ``by``).
 
     An aggregate shares its key's partitioning with the join, which keeps adaptive execution from
     splitting a hot key. So each group's value is repeated for ``GROUP_PARTS`` parts and rows

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmine.operators.joins import salted_self_join
+from sparkmine.operators.joins import join_group_values, salted_self_join
 from sparkmine.operators.relational import (filter_min_support, latest_per_key, mean_center,
                                             require_fields)
 
@@ -37,13 +37,14 @@ def latest_ratings(reviews: DataFrame) -> DataFrame:
 
 
 def utility_matrix(reviews: DataFrame, min_reviewers: int = 25,
-                   min_products: int = 5) -> DataFrame:
-    """item, user, rating after one item support filter then one user support filter."""
+                   min_products: int = 5, with_time: bool = False) -> DataFrame:
+    """item, user, rating (and time) after one item support filter then one user support filter."""
     latest = latest_ratings(reviews).select(F.col("asin").alias("item"),
                                             F.col("reviewerID").alias("user"),
-                                            F.col("overall").alias("rating"))
+                                            F.col("overall").alias("rating"),
+                                            *([F.col("unixReviewTime").alias("time")] if with_time else []))
     items_ok = filter_min_support(latest, "item", min_reviewers)
-    return filter_min_support(items_ok, "user", min_products).select("item", "user", "rating")
+    return filter_min_support(items_ok, "user", min_products).select(*latest.columns)
 
 
 def centered_ratings(utility: DataFrame) -> DataFrame:
@@ -186,12 +187,62 @@ def item_cf(reviews: DataFrame, targets: DataFrame, min_reviewers: int = 25,
     return fill_ratings(known, predicted).orderBy("item", "user")
 
 
+def all_item_neighbors(utility: DataFrame, min_common: int = 2, k: int = 50) -> DataFrame:
+    """The top neighbours of every item: target, rank, neighbor, sim, n_common."""
+    sims = all_pairs_similarity(centered_ratings(utility), min_common)
+    return top_neighbors(symmetric_neighbors(sims), k, key="item").withColumnRenamed("item", "target")
+
+
 def item_cf_all(reviews: DataFrame, min_reviewers: int = 25, min_products: int = 5,
                 min_common: int = 2, k: int = 50, min_neighbors: int = 2) -> DataFrame:
     """Complete the whole utility matrix: every surviving item is a target."""
     utility = utility_matrix(reviews, min_reviewers, min_products)
-    centered = centered_ratings(utility)
-    neighbors = top_neighbors(symmetric_neighbors(all_pairs_similarity(centered, min_common)),
-                              k, key="item").withColumnRenamed("item", "target")
-    predicted = predict_ratings(utility, neighbors, min_neighbors)
-    return fill_ratings(utility, predicted)
+    neighbors = all_item_neighbors(utility, min_common, k)
+    return fill_ratings(utility, predict_ratings(utility, neighbors, min_neighbors))
+
+
+def top_recommendations(predicted: DataFrame, k: int = 10) -> DataFrame:
+    """Each user's ``k`` best predictions, by rating, then n_neighbors, then item:
+    user, rank, item, rating, n_neighbors."""
+    order = Window.partitionBy("user").orderBy(F.desc("rating"), F.desc("n_neighbors"), "item")
+    ranked = predicted.withColumn("rank", F.row_number().over(order).cast("bigint"))
+    return ranked.where(F.col("rank") <= k).select("user", "rank", "item", "rating", "n_neighbors")
+
+
+def hold_out_latest(ratings: DataFrame) -> DataFrame:
+    """Flag each user's latest rating (ties: first item) in a new column ``held_out``.
+
+    A user rates an item once, so the catalogue bounds what is ranked together."""
+    order = Window.partitionBy("user").orderBy(F.desc("time"), "item")
+    return ratings.withColumn("held_out", F.row_number().over(order) == 1)
+
+
+def predict_pairs(pairs: DataFrame, utility: DataFrame, neighbors: DataFrame,
+                  min_neighbors: int = 2, digits: int = 3) -> DataFrame:
+    """Predictions as in ``predict_ratings``, for the given ``item, user`` pairs only:
+    item, user, predicted. Work grows with the pairs, not with all users of an item."""
+    near = neighbors.select(F.col("target").alias("item"), "neighbor", "sim")
+    wanted = join_group_values(pairs.select("item", "user"), near, ["item"])
+    rated = utility.select(F.col("item").alias("neighbor"), "user", "rating")
+    sums = wanted.join(rated, ["neighbor", "user"]).groupBy("item", "user").agg(
+        F.sum(F.col("sim") * F.col("rating")).alias("_num"), F.sum("sim").alias("_den"),
+        F.count("*").alias("_n"))
+    predicted = truncate_rating(F.col("_num") / F.col("_den"), digits).alias("predicted")
+    return sums.where(F.col("_n") >= min_neighbors).select("item", "user", predicted)
+
+
+def holdout_error(split: DataFrame, min_common: int = 2, k: int = 50,
+                  min_neighbors: int = 2) -> DataFrame:
+    """Predict the ``held_out`` ratings of ``item, user, rating, held_out`` from the others.
+
+    One row: n_heldout, n_predicted, coverage, rmse; the last two are NULL without held-out
+    ratings or predictions."""
+    held = split.where("held_out").select("item", "user", "rating")
+    training = split.where("not held_out").select("item", "user", "rating")
+    predicted = predict_pairs(held, training, all_item_neighbors(training, min_common, k), min_neighbors)
+    error = F.col("predicted") - F.col("rating")
+    summary = held.join(predicted, ["item", "user"], "left").agg(
+        F.count("*").alias("n_heldout"), F.count("predicted").alias("n_predicted"),
+        F.sqrt(F.avg(error * error)).alias("rmse"))
+    coverage = F.col("n_predicted") / F.nullif(F.col("n_heldout"), F.lit(0))
+    return summary.select("n_heldout", "n_predicted", coverage.alias("coverage"), "rmse")

@@ -12,10 +12,12 @@ Two samplers share one seeded key hash ``h`` (see ``sparkmine.functions.hashing`
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmine.functions.hashing import in_hash_sample, key_hash
+from sparkmine.functions.hashing import hash_threshold, in_hash_sample, key_hash
 
 
 def sample_keys_hash(df: DataFrame, key: str, fraction: float = 0.01, seed: int = 42,
@@ -97,3 +99,33 @@ def sampled_stats_exact(df: DataFrame, key: str, value: str, fraction: float = 0
                         seed: int = 42) -> DataFrame:
     """n, mean and population stddev of ``value`` over the exact-size sample of keys."""
     return sample_stats(sample_keys_exact(df, key, fraction, seed, None), key, value).drop("keys")
+
+
+def sampling_error(df: DataFrame, key: str, value: str, fractions: Sequence[float],
+                   seeds: int = 100) -> DataFrame:
+    """How far the mean of ``value`` in a hash sample of keys lies from the true mean.
+
+    For each fraction, samples are drawn at the seeds 1 to ``seeds``. Columns: fraction, samples
+    (seeds that draw a key), true_mean, mean_estimate (mean of the samples' means), rmse (of the
+    samples' means around the true mean). Rows are first added up by key, so that drawing costs
+    one hash for each key and seed, and rows are read once.
+    """
+    per_key = df.groupBy(key).agg(F.sum(value).alias("_sum"), F.count(value).alias("_n"))
+    truth = per_key.agg((F.sum("_sum") / F.nullif(F.sum("_n"), F.lit(0))).alias("_truth"))
+    bounds = [F.lit(hash_threshold(f)).cast("bigint") for f in fractions]
+    drawn = per_key.withColumn("_seed", F.explode(F.sequence(F.lit(1), F.lit(seeds))))
+    drawn = drawn.select("_seed", "_sum", "_n", key_hash(key, F.col("_seed")).alias("_h"))
+    drawn = drawn.where(F.col("_h") < F.lit(hash_threshold(max(fractions))).cast("bigint"))
+    means = drawn.groupBy("_seed").agg(*[
+        (F.sum(F.when(F.col("_h") < bound, F.col("_sum")))
+         / F.nullif(F.sum(F.when(F.col("_h") < bound, F.col("_n"))), F.lit(0))).alias(f"_mean{i}")
+        for i, bound in enumerate(bounds)])
+    apart = means.withColumn("_truth", truth.scalar())
+    summary = apart.agg(*[x for i in range(len(fractions)) for x in (
+        F.count(f"_mean{i}").alias(f"_samples{i}"), F.avg(f"_mean{i}").alias(f"_estimate{i}"),
+        F.sqrt(F.avg(F.pow(F.col(f"_mean{i}") - F.col("_truth"), 2))).alias(f"_rmse{i}"))])
+    rows = F.array(*[F.struct(F.lit(float(f)).alias("fraction"), F.col(f"_samples{i}").alias("samples"),
+                              F.col(f"_estimate{i}").alias("mean_estimate"),
+                              F.col(f"_rmse{i}").alias("rmse")) for i, f in enumerate(fractions)])
+    return summary.select(F.inline(rows)).select(
+        "fraction", "samples", truth.scalar().alias("true_mean"), "mean_estimate", "rmse")

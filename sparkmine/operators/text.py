@@ -4,6 +4,8 @@ partially aggregated group-by, so very frequent words never gather in one task."
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +25,10 @@ def tokenize_reviews(df: DataFrame, text: str = "reviewText", out: str = "tokens
             .withColumn(distinct_out, F.size(F.array_distinct(out)).cast("bigint")))
 
 
-def word_count(df: DataFrame, tokens: str = "tokens") -> DataFrame:
-    """Total occurrences of each token: columns word, count."""
-    words = df.select(F.explode(tokens).alias("word"))
-    return words.groupBy("word").agg(F.count("*").alias("count"))
+def word_count(df: DataFrame, tokens: str = "tokens", by: Sequence[str] = ()) -> DataFrame:
+    """Total occurrences of each token, in each group of ``by``: columns by, word, count."""
+    words = df.select(*by, F.explode(tokens).alias("word"))
+    return words.groupBy(*by, "word").agg(F.count("*").alias("count"))
 
 
 def letter_stats(df: DataFrame, text: str = "text") -> DataFrame:
@@ -64,22 +66,34 @@ def top_vocabulary(counts: DataFrame, n_words: int = 1000) -> DataFrame:
     return top.select(rank.cast("bigint").alias("rank"), "word", "count")
 
 
+def top_vocabulary_by(counts: DataFrame, by: Sequence[str], n_words: int = 1000) -> DataFrame:
+    """The ``n_words`` most frequent words of each group of ``by``, ties by word: by, word.
+
+    Each task keeps at most ``n_words`` words of a group before the shuffle."""
+    order = Window.partitionBy(*by).orderBy(F.desc("count"), F.asc("word"))
+    ranked = counts.withColumn("_rank", F.row_number().over(order))
+    return ranked.where(F.col("_rank") <= n_words).select(*by, "word")
+
+
 def relative_frequency(tokenized: DataFrame, vocabulary: DataFrame,
                        keep: tuple[str, ...] = (), tokens: str = "tokens",
-                       n_distinct: str = "n_distinct") -> DataFrame:
+                       n_distinct: str = "n_distinct", by: Sequence[str] = ()) -> DataFrame:
     """Sparse relative frequency of vocabulary words per document.
 
     One row per (document, vocabulary word present): the ``keep`` columns, word,
     rel_freq = occurrences / distinct tokens of the document (all tokens, not only vocabulary
     ones). The vocabulary is a bounded top-n table and is broadcast; absent words give no row.
+    With ``by``, each group of these columns has its own vocabulary, and as their number has no
+    bound, nothing is broadcast by force.
     """
     # Sorted by a generator, which keeps the optimizer from repeating it for each word.
     ordered = tokenized.select("*", F.explode(F.array(F.sort_array(tokens))).alias("_ordered"))
     counted = ordered.withColumn("_counts", word_runs(F.col("_ordered")))
-    exploded = counted.select(*keep, n_distinct, F.inline("_counts"))
-    vocab = F.broadcast(vocabulary.select("word").distinct())
-    return exploded.join(vocab, "word", "left_semi").select(
-        *keep, "word", (F.col("_occ") / F.col(n_distinct)).alias("rel_freq"))
+    exploded = counted.select(*by, *keep, n_distinct, F.inline("_counts"))
+    vocab = vocabulary.select(*by, "word").distinct()
+    vocab = vocab if by else F.broadcast(vocab)
+    return exploded.join(vocab, [*by, "word"], "left_semi").select(
+        *by, *keep, "word", (F.col("_occ") / F.col(n_distinct)).alias("rel_freq"))
 
 
 def word_runs(ordered: Column) -> Column:

@@ -41,7 +41,7 @@ WITH req AS (SELECT asin, reviewerID, overall, unixReviewTime FROM reviews
   WHERE asin IS NOT NULL AND reviewerID IS NOT NULL AND overall IS NOT NULL
     AND unixReviewTime IS NOT NULL),
 latest AS (SELECT asin AS item, reviewerID AS user,
-             arg_max(overall, (unixReviewTime, overall)) AS rating
+             arg_max(overall, (unixReviewTime, overall)) AS rating, max(unixReviewTime) AS time
            FROM req GROUP BY asin, reviewerID),
 items_ok AS (SELECT * FROM latest WHERE item IN
   (SELECT item FROM latest GROUP BY item HAVING count(*) >= 25)),
@@ -188,9 +188,9 @@ top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item
         WHERE rank <= 50),
 contrib AS (SELECT t.item AS target, u.user, t.sim, u.rating
   FROM top t JOIN um u ON u.item = t.neighbor),
-agg AS (SELECT target AS item, user, sum(sim * rating) / sum(sim) AS p
+agg AS (SELECT target AS item, user, sum(sim * rating) / sum(sim) AS p, count(*) AS n_neighbors
   FROM contrib GROUP BY target, user HAVING count(*) >= 2),
-pred AS (SELECT item, user, trunc(round(p * 1000, 6)) / 1000 AS rating FROM agg
+pred AS (SELECT item, user, trunc(round(p * 1000, 6)) / 1000 AS rating, n_neighbors FROM agg
   WHERE NOT EXISTS (SELECT 1 FROM um WHERE um.item = agg.item AND um.user = agg.user))
 """
 
@@ -198,6 +198,21 @@ ITEM_CF_ALL_ITEMS_SQL = ALL_PAIRS_SQL + """
 SELECT item, user, rating, false AS is_predicted FROM um
 UNION ALL SELECT item, user, rating, true FROM pred"""
 
+TOP_RECOMMENDATIONS_SQL = ALL_PAIRS_SQL + """
+SELECT user, row_number() OVER best AS rank, item, rating, n_neighbors FROM pred
+WINDOW best AS (PARTITION BY user ORDER BY rating DESC, n_neighbors DESC, item)
+QUALIFY row_number() OVER best <= 10"""
+
+# The latest rating of each user is held out, and everything else starts from the rest.
+HOLDOUT_ERROR_SQL = ALL_PAIRS_SQL.replace("um AS (", "rated AS (", 1).replace("centered AS (", """
+held AS (SELECT item, user, rating FROM rated
+  QUALIFY row_number() OVER (PARTITION BY user ORDER BY time DESC, item) = 1),
+um AS (SELECT item, user, rating FROM rated ANTI JOIN held USING (item, user)),
+centered AS (""", 1) + """
+SELECT count(*) AS n_heldout, count(p.rating) AS n_predicted, count(p.rating) / count(*) AS coverage,
+       sqrt(avg((p.rating - h.rating) ** 2)) AS rmse
+FROM held h LEFT JOIN pred p USING (item, user)"""
+
 
 def item_cf_all_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete the whole utility matrix; written partitioned by item."""
@@ -242,3 +257,16 @@ def utility_kcore(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("overall").alias("rating"))
     return kcore(latest, "item", "user", MIN_REVIEWERS, MIN_PRODUCTS).select("item", "user",
                                                                             "rating")
+
+
+def top_recommendations_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products that each active reviewer has not rated and would rate highest."""
+    um = persist_result(utility(spark, tables_dir), "utility_matrix")
+    predicted = cf.predict_ratings(um, cf.all_item_neighbors(um, 2, NEIGHBORS))
+    return cf.top_recommendations(predicted)
+
+
+def item_cf_holdout_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error and coverage of the recommender on each active reviewer's latest rating."""
+    ratings = cf.utility_matrix(_reviews(spark, tables_dir), MIN_REVIEWERS, MIN_PRODUCTS, with_time=True)
+    return cf.holdout_error(persist_result(cf.hold_out_latest(ratings), "ratings_split"))

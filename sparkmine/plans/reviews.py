@@ -153,3 +153,13 @@ def verified_rating_ols_by_item(spark: SparkSession, tables_dir: str) -> DataFra
                                             & F.col("verified").isNotNull())
     rows = rows.select("asin", F.col("verified").cast("double").alias("x"), "overall")
     return grouped_ols(rows, "asin", "x", "overall")
+
+
+def rating_trend_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, whether ratings drift over time with verified purchase held fixed: the
+    standardised slope of rating on review time, with t and one-sided p."""
+    used = ["asin", "overall", "verified", "unixReviewTime"]
+    rows = require_fields(reviews(spark, tables_dir), used).select(
+        "asin", "overall", F.col("unixReviewTime").cast("double").alias("time"),
+        F.col("verified").cast("double").alias("verified"))
+    return grouped_ols(rows, "asin", "time", "overall", control="verified")

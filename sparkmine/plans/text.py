@@ -142,6 +142,24 @@ def word_rating_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_words(observations, freqs, N_WORDS)
 
 
+def word_rating_tests_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The study of ``word_rating_tests`` for each product category on its own.
+
+    A review counts once in every category of its product; categories have vocabularies and
+    corpus moments of their own. Reviews without a category take no part.
+    """
+    groups = read_table(spark, tables_dir, "item_categories").select("asin", "category")
+    groups = groups.where(F.col("category").isNotNull()).distinct()
+    reviews = require_fields(read_table(spark, tables_dir, "reviews"), ["asin", *TEXT_FIELDS])
+    tokenized = tx.tokenize_reviews(reviews.join(groups, "asin"), "reviewText").select(
+        "category", F.col("overall").alias("y"), F.col("verified").cast("double").alias("z"),
+        "tokens", "n_distinct")
+    by = ["category"]
+    vocabulary = tx.top_vocabulary_by(tx.word_count(tokenized, by=by), by, N_WORDS)
+    freqs = tx.relative_frequency(tokenized, vocabulary, keep=("y", "z"), by=by)
+    return fit_words(tokenized, freqs.withColumnRenamed("rel_freq", "x"), N_WORDS, by=by)
+
+
 def word_rating_association(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four top-20 lists of words associated with rating; written, then returned."""
     lists = top_associations(word_rating_tests(spark, tables_dir), TOP_K)

@@ -16,7 +16,7 @@ from sparkmine.plans.io import write_outcomes
 from sparkmine.session import work_dir
 from sparkmine.sources.tables import read_table
 from sparkmine.sources.transactions import (invalid_transactions, parse_transactions,
-                                             valid_transactions)
+                                             read_transaction_files, valid_transactions)
 
 KEY_COL = 2
 SEED = 42
@@ -225,3 +225,36 @@ def sampler_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+SAMPLING_ERROR_SQL = VALID_TXN_SQL + f""",
+users AS (SELECT key, sum(value) AS total, count(*) AS n FROM txn GROUP BY key),
+fractions AS (SELECT unnest({list(DEMO_FRACTIONS)})::DOUBLE AS fraction),
+means AS (SELECT fraction, seed, sum(total) / sum(n) AS mean FROM users, range(1, 101) s(seed), fractions
+  WHERE ('0x' || substr(md5(seed || ':' || key), 1, 8))::BIGINT < floor(fraction * 4294967296)
+  GROUP BY fraction, seed),
+truth AS (SELECT avg(value) AS true_mean FROM txn)
+SELECT fraction, count(mean) AS samples, any_value(true_mean) AS true_mean,
+       avg(mean) AS mean_estimate, sqrt(avg((mean - true_mean) ** 2)) AS rmse
+FROM fractions LEFT JOIN means USING (fraction), truth GROUP BY fraction"""
+
+
+def sampling_error_by_fraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the mean amount in samples of users, over 100 seeds at 2% and 0.5%."""
+    return sampling.sampling_error(transactions(spark, tables_dir), "key", "value", DEMO_FRACTIONS)
+
+
+def load_txn_files(spark: SparkSession, files_dir: str, out_dir: str) -> DataFrame:
+    """Load a folder of transaction text files and report on each: source_file, lines read,
+    valid lines, total of their amounts (NULL without any).
+
+    Typed rows (source_file, key, value) and the quarantine (source_file, line) are written to
+    ``out_dir`` as partitions ``typed`` and ``quarantine`` of ``status``."""
+    parsed = parse_transactions(read_transaction_files(spark, files_dir), KEY_COL)
+    ok = F.col("is_valid")
+    written = write_outcomes(parsed.select(
+        "source_file", "key", "value", F.when(~ok, F.col("line")).alias("line"),
+        F.when(ok, "typed").otherwise("quarantine").alias("status")), out_dir)
+    return written.groupBy("source_file").agg(
+        F.count("*").alias("lines"), F.count_if(F.col("status") == "typed").alias("valid"),
+        F.sum("value").alias("total"))

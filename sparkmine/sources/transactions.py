@@ -9,7 +9,7 @@ that valid plus quarantined lines always equal the input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_BLANKS = " \t\r\n"
@@ -17,17 +17,6 @@ LINE_BLANKS = " \t\r\n"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def transaction_fields(line: Column | str, key_col: int = 2) -> tuple[Column, Column, Column]:
-    """(key, value, is_valid) expressions for a raw transaction line."""
-    line_col = F.col(line) if isinstance(line, str) else line
-    fields = F.split(F.btrim(line_col, F.lit(LINE_BLANKS)), ",", -1)
-    last = F.element_at(fields, -1)
-    is_valid = F.coalesce((F.size(fields) > key_col) & last.rlike(DECIMAL_PATTERN), F.lit(False))
-    key = F.when(is_valid, F.try_element_at(fields, F.lit(key_col + 1)))
-    value = F.when(is_valid, last.try_cast("double"))
-    return key, value, is_valid
-
-
 def parse_transactions(lines: DataFrame, key_col: int = 2, line: str = "line") -> DataFrame:
     """Add ``key``, ``value`` and ``is_valid`` to a DataFrame of raw lines (narrow, no shuffle).
 
@@ -57,28 +46,22 @@ def invalid_transactions(lines: DataFrame, key_col: int = 2) -> DataFrame:
     return parsed.where(~F.col("is_valid")).select("line_id", "source_file", "line")
 
 
-def read_transaction_text(spark: SparkSession, path: str, key_col: int = 0,
-                          strict: bool = True) -> DataFrame:
-    """Read headerless comma-separated transaction files into ``key, value`` rows.
+def _lines_with_file(text: DataFrame) -> DataFrame:
+    return text.select(F.col("_metadata.file_path").alias("source_file"),
+                       F.col("value").alias("line"))
+
+
+def read_transaction_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines ``source_file, line`` of all text files below ``path``.
 
-    With ``strict`` a line that does not parse fails the job, as a malformed input should;
-    otherwise invalid lines are skipped (use ``parse_transactions`` to keep them apart).
-    """
-    raw = spark.read.text(path).withColumnRenamed("value", "line")
-    key, value, is_valid = transaction_fields("line", key_col)
-    if strict:
-        fields = F.split(F.btrim(F.col("line"), F.lit(LINE_BLANKS)), ",", -1)
-        return raw.select(F.element_at(fields, key_col + 1).alias("key"),
-                          F.element_at(fields, -1).cast("double").alias("value"))
-    return raw.where(is_valid).select(key.alias("key"), value.alias("value"))
+    ``source_file`` is the file's path. CR, LF and CRLF each end a line; empty lines are lines."""
+    return _lines_with_file(spark.read.option("recursiveFileLookup", True).text(path))
 
 
-def stream_transaction_text(spark: SparkSession, path: str, key_col: int = 0,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming form of ``read_transaction_text`` (invalid lines skipped)."""
-    reader = spark.readStream.format("text")
+def stream_transaction_files(spark: SparkSession, path: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming form of ``read_transaction_files``: each file is read once, when it arrives."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.load(path).withColumnRenamed("value", "line")
-    key, value, is_valid = transaction_fields("line", key_col)
-    return raw.where(is_valid).select(key.alias("key"), value.alias("value"))
+    return _lines_with_file(reader.text(path))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from sparkmine.functions.hashing import in_hash_sample
-from sparkmine.sources.transactions import parse_transactions
+from sparkmine.sources.transactions import parse_transactions, stream_transaction_files
 from sparkmine.streaming.sinks import start_batches, write_batch
 
 TXN_LINE_SCHEMA = StructType([StructField("line_id", LongType()),
@@ -34,13 +34,30 @@ def start_txn_lines(spark: SparkSession, source_dir: str, sink_dir: str, quarant
     """Parse each micro-batch of lines into typed rows (line_id, key, value) appended to
     ``sink_dir`` and quarantine invalid lines (line_id, source_file, line) once."""
     parsed = parse_transactions(txn_line_stream(spark, source_dir, max_files_per_trigger), key_col)
+    return _start_split(parsed, ["line_id", "key", "value"], ["line_id", "source_file", "line"],
+                        sink_dir, quarantine_dir, checkpoint_dir, available_now)
+
+
+def start_txn_files(spark: SparkSession, files_dir: str, sink_dir: str, quarantine_dir: str,
+                    checkpoint_dir: str, key_col: int = 2, available_now: bool = True,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Load transaction text files as they arrive below ``files_dir``: typed rows (source_file,
+    key, value) go to ``sink_dir``, invalid lines (source_file, line) to ``quarantine_dir``."""
+    lines = stream_transaction_files(spark, files_dir, max_files_per_trigger)
+    return _start_split(parse_transactions(lines, key_col), ["source_file", "key", "value"],
+                        ["source_file", "line"], sink_dir, quarantine_dir, checkpoint_dir,
+                        available_now)
+
+
+def _start_split(parsed: DataFrame, typed: list[str], invalid: list[str], sink_dir: str,
+                 quarantine_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Write the valid and the invalid lines of each micro-batch to their own sinks."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(batch.where("is_valid").select("line_id", "key", "value"), sink_dir, batch_id)
-            write_batch(batch.where(~F.col("is_valid")).select("line_id", "source_file", "line"),
-                        quarantine_dir, batch_id)
+            write_batch(batch.where("is_valid").select(*typed), sink_dir, batch_id)
+            write_batch(batch.where(~F.col("is_valid")).select(*invalid), quarantine_dir, batch_id)
         finally:
             batch.unpersist()
 
