@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -10,8 +11,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from sparkmine.functions.text import review_tokens
 from sparkmine.operators.merge import MERGE_KEYS, MERGE_ORDER, upsert_latest
 from sparkmine.operators.relational import latest_per_key
-from sparkmine.sources.reviews import REVIEW_COLUMNS, parse_review_lines
-from sparkmine.streaming.sinks import read_appended, start_batches, write_batch
+from sparkmine.sources.reviews import REVIEW_COLUMNS, REVIEW_SCHEMA, parse_review_lines
+from sparkmine.streaming.sinks import start_batches, write_batch
 
 FEED_LINE_SCHEMA = StructType([StructField("line_id", LongType()),
                                StructField("received_at", TimestampType()),
@@ -74,27 +75,43 @@ def start_feed_upsert(spark: SparkSession, source_dir: str, table_dir: str,
 
 def init_review_table(reviews: DataFrame, table_dir: str) -> None:
     """Write the starting review table as the base of a merge-on-read table."""
-    reviews.select(*REVIEW_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/base")
+    _write_base(reviews, table_dir, -1)
 
 
-def read_review_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current review table: base plus every merged change set, latest per pair."""
-    from sparkmine.sources.reviews import REVIEW_SCHEMA
+def _write_base(reviews: DataFrame, table_dir: str, upto: int) -> None:
+    """A base holds all change sets up to the batch ``upto``, which its folder names."""
+    reviews.select(*REVIEW_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/base/upto={upto}")
+
 
-    base = spark.read.schema(REVIEW_SCHEMA).parquet(f"{table_dir}/base")
+def _later_changes(spark: SparkSession, table_dir: str, last: Column) -> DataFrame | None:
+    """Change sets after the batch ``last``; None before the first one is written."""
     try:
-        changes = read_appended(spark, f"{table_dir}/changes").select(*REVIEW_COLUMNS)
-    except Exception as exc:  # no change set merged yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        changes = spark.read.schema(f"{REVIEW_SCHEMA}, batch_id bigint").parquet(f"{table_dir}/changes")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        changes = base.limit(0)
-    return upsert_latest(base, changes)
+        return None
+    return changes.where(F.col("batch_id") > last)
 
 
-def compact_review_table(spark: SparkSession, table_dir: str, out_dir: str) -> str:
-    """Fold the change sets into a new base at ``out_dir`` and return its path."""
-    read_review_table(spark, table_dir).write.mode("overwrite").parquet(f"{out_dir}/base")
-    return out_dir
+def read_review_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current review table: the last base and the change sets since, latest per pair."""
+    bases = spark.read.schema(f"{REVIEW_SCHEMA}, upto bigint").parquet(f"{table_dir}/base")
+    last = F.coalesce(bases.select(F.max("upto")).scalar(), F.lit(-1))
+    base = bases.where(F.col("upto") == last).select(*REVIEW_COLUMNS)
+    changes = _later_changes(spark, table_dir, last)
+    return upsert_latest(base, base.limit(0) if changes is None else changes.select(*REVIEW_COLUMNS))
+
+
+def compact_review_table(spark: SparkSession, table_dir: str) -> None:
+    """Fold the change sets so far into a new base, so that reads resolve only later ones.
+
+    Run it while no stream writes to the table. Older bases and change sets stay for readers
+    that have begun with them."""
+    changes = _later_changes(spark, table_dir, F.lit(-1))
+    upto = None if changes is None else changes.agg(F.max("batch_id")).first()[0]
+    if upto is not None:
+        _write_base(read_review_table(spark, table_dir), table_dir, upto)
 
 
 def start_feed_word_count(spark: SparkSession, source_dir: str, sink_dir: str,

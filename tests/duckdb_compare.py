@@ -7,7 +7,7 @@ import math
 import os
 
 TABLES = ["txn_lines", "reviews", "review_feed", "passages", "set_members", "matrix_cells",
-          "dense_rows", "target_items"]
+          "dense_rows", "target_items", "item_categories"]
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -3,7 +3,7 @@
 import pytest
 
 from sparkmine.plans import feed, matrix, recommend, reviews, text, transactions
-from sparkmine.testing import compare_rows, duckdb_rows
+from tests.duckdb_compare import compare_rows, duckdb_rows
 
 CASES = [
     (transactions.parse_txn_lines, transactions.PARSE_TXN_LINES_SQL),
@@ -40,6 +40,9 @@ CASES = [
     (recommend.item_similarity_all_pairs, recommend.ITEM_SIMILARITY_ALL_PAIRS_SQL),
     (recommend.top_neighbors_all_items, recommend.TOP_NEIGHBORS_ALL_ITEMS_SQL),
     (recommend.item_cooccurrence_counts, recommend.ITEM_COOCCURRENCE_COUNTS_SQL),
+    (recommend.top_recommendations_per_user, recommend.TOP_RECOMMENDATIONS_SQL),
+    (recommend.item_cf_holdout_error, recommend.HOLDOUT_ERROR_SQL),
+    (transactions.sampling_error_by_fraction, transactions.SAMPLING_ERROR_SQL),
     (text.tokenize_passages, text.TOKENIZE_PASSAGES_SQL),
     (text.word_count_passages, text.WORD_COUNT_PASSAGES_SQL),
     (text.letter_stats_passages, text.LETTER_STATS_PASSAGES_SQL),
@@ -92,6 +95,6 @@ def test_kcore_meets_thresholds(spark, sf001):
 
 def test_word_rating_lists(spark, sf001):
     lists = text.word_rating_association(spark, sf001).collect()
-    assert len(lists) <= 80
+    assert 0 < len(lists) <= 80
     for r in lists:
         assert (r["beta"] > 0) == (r["direction"] == "positive")

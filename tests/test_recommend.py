@@ -14,6 +14,7 @@ MATRIX = {
     "D": {"u1": 5, "u5": 1},
     "E": {"u6": 4},
 }
+from sparkmine.plans.io import persist_result
 
 
 def reviews(spark, extra=()):
@@ -107,3 +108,27 @@ def test_hot_user_blocks_keep_similarities(spark):
         cf.co_rated_pairs(base, t, block_rows=1)).collect())
     assert [p[:2] + (p[3],) for p in plain] == [s[:2] + (s[3],) for s in split]
     assert all(abs(p[2] - s[2]) < 1e-12 for p, s in zip(plain, split))
+
+
+def test_hold_out_takes_the_latest_rating_and_the_first_item_of_a_tie(spark):
+    ratings = spark.createDataFrame([("b", "u", 1.0, 5), ("a", "u", 2.0, 5), ("c", "u", 3.0, 4), ("c", "v", 4.0, 1)],
+                                    "item string, user string, rating double, time long")
+    held = cf.hold_out_latest(ratings).where("held_out").collect()
+    assert sorted((r["item"], r["user"]) for r in held) == [("a", "u"), ("c", "v")]
+    nothing = cf.holdout_error(cf.hold_out_latest(ratings.where("false"))).first()
+    assert tuple(nothing) == (0, 0, None, None)
+    lone = cf.holdout_error(cf.hold_out_latest(ratings)).first()
+    assert tuple(lone) == (2, 0, 0.0, None)
+
+
+def test_top_recommendations_break_ties(spark):
+    predicted = spark.createDataFrame([("a", "u", 4.0, 2), ("b", "u", 4.0, 3), ("c", "u", 5.0, 2), ("d", "u", 4.0, 3)],
+                                      "item string, user string, rating double, n_neighbors long")
+    got = cf.top_recommendations(predicted, 3).collect()
+    assert sorted((r["rank"], r["item"]) for r in got) == [(1, "c"), (2, "b"), (3, "d")]
+
+
+def test_blank_product_codes_survive_writing(spark):
+    rows = spark.createDataFrame([("", 1), ("x", 2), (None, 3)], "item string, n int")
+    back = persist_result(rows, "blank_codes", partition_by=["item"])
+    assert sorted(back.collect(), key=lambda r: r["n"]) == rows.collect()

@@ -70,3 +70,21 @@ def test_feed_upsert_late_record_never_wins(spark, scratch_dir):
         run(rs.start_feed_upsert(spark, f"{root}/landing/w*", f"{root}/table", f"{root}/ckpt"))
     rows = rs.read_review_table(spark, f"{root}/table").collect()
     assert [(r["overall"], r["unixReviewTime"]) for r in rows] == [(5.0, 100)]
+
+
+def test_compaction_keeps_the_table_and_later_changes(spark, scratch_dir):
+    """Made-up feed lines; folding twice in a row with the same batches changes nothing."""
+    table = f"{scratch_dir}/table"
+    rs.init_review_table(spark.createDataFrame([], rs.REVIEW_SCHEMA), table)
+    rs.compact_review_table(spark, table)
+    for wave, (item, stars) in enumerate([("A", 5.0), ("B", 4.0), ("A", 1.0)]):
+        line = f'{{"asin":"{item}","reviewerID":"R","overall":{stars},"unixReviewTime":{100 - wave}}}'
+        spark.createDataFrame([(wave, datetime.datetime(2018, 10, 1), line)], "line_id bigint, received_at timestamp, line string") \
+            .write.parquet(f"{scratch_dir}/landing/w{wave}")
+        run(rs.start_feed_upsert(spark, f"{scratch_dir}/landing/w*", table, f"{scratch_dir}/ckpt"))
+        if wave < 2:
+            before = sorted(map(tuple, rs.read_review_table(spark, table).select("asin", "overall").collect()))
+            rs.compact_review_table(spark, table)
+            rs.compact_review_table(spark, table)
+            assert sorted(map(tuple, rs.read_review_table(spark, table).select("asin", "overall").collect())) == before
+    assert sorted((r["asin"], r["overall"]) for r in rs.read_review_table(spark, table).collect()) == [("A", 5.0), ("B", 4.0)]
