@@ -85,7 +85,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = 600, dimensions:
     labelled = labelled.select("lang", "text", F.xxhash64("text").alias("code")).where("lang is not null and text rlike '\\\\p{L}'")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("code"))
     last = labelled.select("lang", "code").distinct().withColumn("place", place).where(F.col("place") <= per_language).groupBy("lang").agg(F.max("code").alias("last"))
-    sample = labelled.join(last, "lang").where("code <= last").dropDuplicates(["lang", "code"])
+    # One row for each language, of which the model itself holds a column.
+    sample = labelled.join(F.broadcast(last), "lang").where("code <= last").dropDuplicates(["lang", "code"])
 
     def count(rows, data, offsets):
         out = []
