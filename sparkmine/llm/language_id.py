@@ -82,11 +82,15 @@ def fit_language_model(labelled: DataFrame, per_language: int = 600, dimensions:
     documents are rejected, so that `rejected_share` of rightly labelled ones would be. Null
     languages, and texts that are null or have no letters, are left out.
     """
-    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("code")).where("lang is not null and text rlike '\\\\p{L}'")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("code"))
-    last = labelled.select("lang", "code").distinct().withColumn("place", place).where(F.col("place") <= per_language).groupBy("lang").agg(F.max("code").alias("last"))
+    code = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    labelled = labelled.select("lang", "text", code.alias("code")).where("lang is not null and text rlike '\\\\p{L}'")
+    # Levels of the codes, each about 4 percent wider than the one before, are few enough to add up in order.
+    labelled = labelled.withColumn("level", F.floor(F.log2(F.col("code") + F.lit(1.0)) * 16))
+    counts = labelled.select("lang", "code", "level").distinct().groupBy("lang", "level").count()
+    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy("level"))
+    last = counts.withColumn("so_far", so_far).where(F.col("so_far") <= per_language).groupBy("lang").agg(F.max("level").alias("last"))
     # One row for each language, of which the model itself holds a column.
-    sample = labelled.join(F.broadcast(last), "lang").where("code <= last").dropDuplicates(["lang", "code"])
+    sample = labelled.join(F.broadcast(last), "lang").where("level <= last").dropDuplicates(["lang", "code"])
 
     def count(rows, data, offsets):
         out = []
