@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sparkmine.llm.decontamination import drop_contaminated
 from sparkmine.llm.jaccard_join import near_duplicates
 from sparkmine.llm.language_id import fit_language_model, keep_identified
+from sparkmine.llm.membership import mark_possible
 from sparkmine.llm.packing import pack
 from sparkmine.llm.secret_scan import redact_secrets
 from sparkmine.plans.io import persist_result
@@ -32,8 +33,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     code = F.xxhash64("doc_id", "text")
     found = near_duplicates(docs.select(code.alias("doc_id"), "text"), percent=80, shingle_words=5)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_code")).distinct()
-    return docs.withColumn("_code", code).join(kept, "_code", "left_semi").dropDuplicates(["_code"]).select(*docs.columns)
+    found = persist_result(found.withColumnRenamed("doc_id", "_code"), "near-duplicates")
+    kept = found.where("_code = component_id").select("_code").distinct()
+    copies = found.groupBy("_code").agg(F.count("*").alias("n"), F.min("component_id").alias("first")).where("n > 1 or _code <> first")
+    # Most documents are no copies of others, and stay where they are.
+    marked = mark_possible(docs.withColumn("_code", code), copies, "_code")
+    chosen = marked.where("possible").join(kept, "_code", "left_semi").dropDuplicates(["_code"])
+    return marked.where("not possible").select(*docs.columns).unionByName(chosen.select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.llm import merging
 from sparkmine.llm.components import connected_components
+from sparkmine.llm.membership import mark_possible
 from sparkmine.llm.words import Words, in_batches, mix, split
 from sparkmine.plans.io import persist_result
 from sparkmine.sources.tables import read_table
@@ -266,7 +267,8 @@ def _search_blocks(docs: DataFrame, rows: DataFrame, blocks: DataFrame, percent:
         return pa.record_batch([pa.array(codes[kept]), pa.array([code[ends[i] - n[i] : ends[i]].tobytes() for i in kept], pa.binary())], ["set_code", "shingles"])
 
     ids = wanted.select("doc_id").distinct()
-    texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+    maybe = mark_possible(docs, ids, "doc_id").where("possible")
+    texts = maybe.join(ids, maybe["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
     full = texts.select("text").mapInArrow(in_batches(sets), "set_code long, shingles binary")
     placed = _in_parts(full.join(wanted.select("set_code", "root", "parts"), "set_code"), F.col("parts"), "set_code")
 
