@@ -101,6 +101,35 @@ def sampled_stats_exact(df: DataFrame, key: str, value: str, fraction: float = 0
     return sample_stats(sample_keys_exact(df, key, fraction, seed, None), key, value).drop("keys")
 
 
+def compare_samplers(df: DataFrame, key: str, value: str, fractions: Sequence[float],
+                     seed: int = 42) -> DataFrame:
+    """Both samplers at every fraction: sampler, fraction, keys, n, mean, population stddev.
+
+    The keys are ranked once, which gives each sample's size and bound. One more pass over the
+    rows then adds up all samples, whatever their number."""
+    bounds = [F.lit(hash_threshold(f)).cast("bigint") for f in fractions]
+    ranked = ranked_keys(df, key, max(fractions), seed)
+    limits = []
+    for i, (f, bound) in enumerate(zip(fractions, bounds)):
+        chosen = F.col("rank") <= F.floor(F.lit(float(f)) * F.col("total"))
+        limits += [F.max(F.when(chosen, F.struct("h", F.col(key).alias("key")))).alias(f"_last{i}"),
+                   F.count_if(chosen).alias(f"_exact{i}"), F.count_if(F.col("h") < bound).alias(f"_hash{i}")]
+    rows = df.select(key_hash(key, seed).alias("_h"), F.col(key).alias("_key"), F.col(value).alias("_value"))
+    rows = rows.crossJoin(F.broadcast(ranked.agg(*limits)))
+    summaries, samples = [], []
+    for i, (f, bound) in enumerate(zip(fractions, bounds)):
+        within = F.struct(F.col("_h").alias("h"), F.col("_key").alias("key")) <= F.col(f"_last{i}")
+        for name, drawn in (("exact", within), ("hash", F.col("_h") < bound)):
+            kept, c = F.when(drawn, F.col("_value")), f"_{name}{i}"
+            summaries += [F.max(c).alias(c), F.count(kept).alias(f"{c}_n"), F.avg(kept).alias(f"{c}_mean"),
+                          F.stddev_pop(kept).alias(f"{c}_stddev")]
+            samples.append(F.struct(
+                F.lit(name).alias("sampler"), F.lit(float(f)).alias("fraction"),
+                F.coalesce(c, F.lit(0).cast("bigint")).alias("keys"), F.col(f"{c}_n").alias("n"),
+                F.col(f"{c}_mean").alias("mean"), F.col(f"{c}_stddev").alias("stddev")))
+    return rows.agg(*summaries).select(F.inline(F.array(*samples)))
+
+
 def sampling_error(df: DataFrame, key: str, value: str, fractions: Sequence[float],
                    seeds: int = 100) -> DataFrame:
     """How far the mean of ``value`` in a hash sample of keys lies from the true mean.

@@ -208,23 +208,8 @@ SAMPLER_COMPARISON_SQL = " UNION ALL ".join(
 
 
 def sampler_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both samplers at fractions 2% and 0.5%: sampler, fraction, keys, n, mean, stddev.
-
-    The log is parsed once per sampler run; the four runs are independent aggregates over the
-    same scan, which adaptive execution can reuse."""
-    txn = transactions(spark, tables_dir)
-    parts = []
-    for fraction in DEMO_FRACTIONS:
-        exact = sampling.sample_keys_exact(txn, "key", fraction, SEED, hash_col=None)
-        hashed = _hash_rows(txn, fraction)
-        for name, rows in (("exact", exact), ("hash", hashed)):
-            parts.append(sampling.sample_stats(rows, "key", "value").select(
-                F.lit(name).alias("sampler"), F.lit(fraction).alias("fraction"), "keys", "n",
-                "mean", "stddev"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Both samplers at fractions 2% and 0.5%: sampler, fraction, keys, n, mean, stddev."""
+    return sampling.compare_samplers(transactions(spark, tables_dir), "key", "value", DEMO_FRACTIONS, SEED)
 
 
 SAMPLING_ERROR_SQL = VALID_TXN_SQL + f""",
