@@ -9,6 +9,7 @@ dictionary of common identifiers loaded first.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,13 @@ _ACCESS = re.compile(rb"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(rb"[0-9a-f]{24,}")
 _HEX_BYTE = np.isin(np.arange(256), list(b"0123456789abcdef"))
 
-#: Words that announce a credential shortly before it.
+#: Words that announce a credential, and how many bytes before it they may stand.
 _CONTEXT_WORDS = (b"auth", b"bearer", b"credential", b"passphrase", b"private", b"pwd", b"signature", b"_key", b"-key", b"secret", b"token", b"password")
-_CONTEXT = re.compile(rb"(?:auth|bearer|credential|passphrase|private|pwd|signature|[_-]key|secret|token|password)[^\n]{0,40}?([A-Za-z0-9+/_=-]{16,})", re.IGNORECASE)
+_CONTEXT = re.compile(b"|".join(_CONTEXT_WORDS), re.IGNORECASE)
+REACH = 80
+#: Strings long enough for a key, and the first line of a private key.
+_RUN = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_KEY_BLOCK = re.compile(rb"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY[A-Z ]{0,40}-----\s*")
 
 #: Common identifiers of program code and settings, which the compressor knows beforehand.
 IDENTIFIERS = b" ".join(b"""
@@ -67,6 +72,45 @@ class Novelty:
         return (size(before + after + text[start:end]) - size(before + after)) / (end - start)
 
 
+def _key_blocks(text: bytes, novelty: Novelty, threshold: float) -> list[tuple[int, int, int]]:
+    """The bodies of private keys, each judged as one string with its line breaks."""
+    spans, at = [], 0
+    while (begin := _KEY_BLOCK.search(text, at)) and (at := text.find(b"-----END", begin.end())) >= 0:
+        start, end = begin.end(), begin.end() + len(text[begin.end() : at].rstrip())
+        if _RUN.search(text, start, end) and novelty(text, start, end) >= threshold:
+            spans.append((start, 3, end))
+    return spans
+
+
+def _novel_strings(text: bytes, taken: list[tuple[int, int, int]], novelty: Novelty, threshold: float) -> list[tuple[int, int, int]]:
+    """Every string in a sensitive context that passes the compression test and overlaps no span of `taken`.
+
+    A string is in context shortly after a context word, on this line or the next ones, or where
+    only a separator parts it from a string that passed. If a name and its value are one string,
+    the part after a context word in it is judged too.
+    """
+    words, taken = [m.end() for m in _CONTEXT.finditer(text)], sorted(taken)
+    spans, last, k = [], None, 0
+    for run in _RUN.finditer(text):
+        start, end = run.span()
+        while k < len(taken) and taken[k][2] <= start:
+            k += 1
+        if k < len(taken) and taken[k][0] < end:
+            continue
+        i, j = bisect_right(words, start), bisect_right(words, end - 16)
+        near = i > 0 and start - words[i - 1] <= REACH
+        follows = last is not None and start - last <= REACH and len(text[last:start].strip()) <= 2
+        places = [start] if near or follows else []
+        places += [words[i], words[j - 1]] if i < j else []
+        for at in dict.fromkeys(places):
+            mixed = re.search(rb"[0-9]", text[at:end]) and re.search(rb"[A-Za-z]", text[at:end])
+            if mixed and novelty(text, at, end) >= threshold:
+                spans.append((at, 3, end))
+                last = end
+                break
+    return spans
+
+
 def spans_of(text: bytes, novelty: Novelty, threshold: float) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` in bytes, sorted."""
     low = text.lower()
@@ -77,11 +121,8 @@ def spans_of(text: bytes, novelty: Novelty, threshold: float) -> list[tuple[int,
         spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     if any(w in low for w in _CONTEXT_WORDS):
-        for m in _CONTEXT.finditer(text):
-            start, end = m.span(1)
-            mixed = re.search(rb"[0-9]", m[1]) and re.search(rb"[A-Za-z]", m[1])
-            if mixed and not any(a < end and start < b for a, _, b in spans) and novelty(text, start, end) >= threshold:
-                spans.append((start, 3, end))
+        spans += _key_blocks(text, novelty, threshold)
+        spans += _novel_strings(text, spans, novelty, threshold)
     return sorted(spans)
 
 
@@ -113,8 +154,8 @@ def find_secrets(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
     ``spans`` are structs ``kind, start, end`` in code points (end exclusive), by start and then
     in the order of `KINDS`. Known shapes are assignments of six or more characters to a
     password, secret, token or API key, access keys, and 24 or more hexadecimal digits; a
-    ``novel`` span overlaps none of them and adds at least `threshold` compressed bytes for each
-    byte. Null and empty texts have no spans; repeated rows each keep a row; other columns are
+    ``novel`` span is the body of a private key, or a string of letters and digits that overlaps
+    none of the others, and adds at least `threshold` compressed bytes for each byte. Null and empty texts have no spans; repeated rows each keep a row; other columns are
     ignored.
     """
 
