@@ -7,6 +7,9 @@ text or line.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +37,7 @@ NAMES = {
 NOTICES = ["Licensed under {}", "Licensed under the {}", "Released under {}", "Released under the {}", "Distributed under the {}",
            "This work is licensed under {}", "This work is licensed under the {}", "This file is licensed under the {}", "This project is licensed under the {}"]
 
-#: Full texts of short licences, without their copyright lines.
+#: Full texts of short licences, without their copyright lines; the others are in `licence_texts`.
 TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
@@ -44,19 +47,38 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
 }
 
 
+#: What follows "copyright" where a licence speaks of it, and not in a copyright line.
+_SPOKEN_OF = r"(?!\W+(?:notices?|licen[cs]es?|holders?|owners?|laws?|treaty|doctrines?|interest|ownership|patent|line|permission|disclaimer|statement|status|also|if|and|or|on|in|the|to|of|is|as|for|applicable|resulting|related)\b)"
+
+
 def canonical(text: Column) -> Column:
     """Lower case, without copyright lines, titles and punctuation, in one spelling."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|\(c\)|©|all rights reserved|the mit license|mit license|isc license)\b[^\n]*$", " ")
+    text = F.regexp_replace(F.lower(text), rf"(?m)^\W*(copyright\b{_SPOKEN_OF}|\(c\)\s*\d|©|all rights reserved\b|the mit license\b|mit license\b|isc license\b)[^\n]*$", " ")
     text = F.regexp_replace(text, r"\blicen[cs]e", "license")
     text = F.regexp_replace(text, r"\bversion\s+|\bv(?=\d)", "")
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 
 
+def full_texts() -> dict[str, str]:
+    """The full texts that the scan knows, by licence."""
+    return TEXTS | {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files(__package__).joinpath("licence_texts").iterdir() if f.name.endswith(".txt")}
+
+
+def _editions(licence: str, text: str) -> set[str]:
+    """A licence as it is found: with and without its appendix, and short ones with a title or bullets."""
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    found = {text, terms, terms + end, text.partition("For more information, please refer to")[0]}
+    if len(text) < 5000:
+        found |= {re.sub(r"(?m)^\d\. ", "* ", x) for x in found}
+        found |= {f"{the}{name}\n{x}" for x in found for name in NAMES[licence] for the in ("", "The ")}
+    return found | {x.replace("http://", "https://") for x in found} | {x.replace("https://", "http://") for x in found}
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """``licence, known_text`` of the notices and texts that the scan knows."""
     notices = {notice.format(name): licence for licence, names in NAMES.items() for name in names for notice in NOTICES}
     notices |= {f"SPDX-License-Identifier: {licence}": licence for licence in NAMES}
-    rows = [(licence, text) for text, licence in notices.items()] + list(TEXTS.items())
+    rows = [(licence, text) for text, licence in notices.items()] + [(licence, x) for licence, text in full_texts().items() for x in _editions(licence, text)]
     return spark.createDataFrame(rows, "licence string, known_text string")
 
 
