@@ -51,12 +51,17 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
 _SPOKEN_OF = r"(?!\W+(?:notices?|licen[cs]es?|holders?|owners?|laws?|treaty|doctrines?|interest|ownership|patent|line|permission|disclaimer|statement|status|also|if|and|or|on|in|the|to|of|is|as|for|applicable|resulting|related)\b)"
 
 
-def canonical(text: Column) -> Column:
-    """Lower case, without copyright lines, titles and punctuation, in one spelling."""
-    text = F.regexp_replace(F.lower(text), rf"(?m)^\W*(copyright\b{_SPOKEN_OF}|\(c\)\s*\d|©|all rights reserved\b|the mit license\b|mit license\b|isc license\b)[^\n]*$", " ")
+def canonical_lines(text: Column) -> Column:
+    """Lower case, without copyright lines, titles and punctuation, in one spelling; line breaks stay."""
+    text = F.regexp_replace(F.lower(text), rf"(?m)^\W*(copyright\b{_SPOKEN_OF}|\(c\)\s*\d|©|all rights reserved\b|the mit license\b|mit license\b|isc license\b)[^\n]*$", "\n")
     text = F.regexp_replace(text, r"\blicen[cs]e", "license")
-    text = F.regexp_replace(text, r"\bversion\s+|\bv(?=\d)", "")
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    text = F.regexp_replace(text, r"\bversion\b|\bv(?=\d)", "")
+    return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+
+
+def canonical(lines: Column) -> Column:
+    """`canonical_lines` as one line."""
+    return F.trim(F.regexp_replace(lines, r"\s+", " "))
 
 
 def full_texts() -> dict[str, str]:
@@ -92,13 +97,17 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     digest = F.sha2(F.col("unit"), 256).alias("digest")
-    known = known.select("licence", canonical(F.col("known_text")).alias("unit")).where("unit <> ''").select("licence", digest).distinct()
+    known = known.select("licence", canonical(canonical_lines(F.col("known_text"))).alias("unit")).where("unit <> ''")
+    # Texts and lines go on if they begin like a known one, so every match does.
+    begins = lambda unit: F.substring(unit, 1, 16)
+    starts = [r[0] for r in known.select(begins(F.col("unit"))).distinct().collect()]
+    known = known.select("licence", digest).distinct()
     key = [F.col("doc_id"), F.xxhash64("text").alias("text_code")]
-    # A line can't match unless it names a licence, whatever its spelling.
-    line = F.explode(F.filter(F.split("text", "\n"), lambda x: F.lower(x).rlike("licen[cs]e|gpl|cc0|cc by|spdx")))
-    lines = texts.select(*key, line.alias("line")).select("doc_id", "text_code", canonical(F.col("line")).alias("unit"), F.lit(False).alias("whole"))
-    whole = texts.select(*key, canonical(F.col("text")).alias("unit"), F.lit(True).alias("whole"))
-    found = lines.unionByName(whole).select("doc_id", "text_code", "whole", digest).join(known, "digest")
+    lines = texts.select(*key, canonical_lines(F.col("text")).alias("lines"))
+    unit = lambda whole: lambda x: F.struct(x.alias("unit"), F.lit(whole).alias("whole"))
+    units = F.concat(F.array(unit(True)(canonical(F.col("lines")))), F.transform(F.transform(F.split("lines", "\n"), lambda x: F.trim(x)), unit(False)))
+    units = lines.where("lines is not null").select("doc_id", "text_code", F.inline(F.filter(units, lambda x: begins(x["unit"]).isin(starts))))
+    found = units.select("doc_id", "text_code", "whole", digest).join(known, "digest")
     names = lambda whole: F.array_sort(F.collect_set(F.when(F.col("whole") == whole, F.col("licence"))))
     found = found.groupBy("doc_id", "text_code").agg(names(True).alias("whole_text"), names(False).alias("notices"))
     rows = texts.select(*key)
