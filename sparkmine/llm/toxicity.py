@@ -27,7 +27,7 @@ _CLAUSE_END = np.isin(np.arange(256), list(b".!?;:\n"))
 #: Function words of English, German, French and Spanish that the grammar knows.
 GRAMMAR_WORDS = {
     "threat": "kill hurt destroy burn shoot töten umbringen tuer frapper matar golpear",
-    "target": "you your yours he she they them du dich dein ihr sie tu toi ton vous ustedes tú usted",
+    "target": "you your yours he she they them du dich dein ihr sie tu te toi ton vous ustedes tú usted",
     "negation": "not no never isn aren wasn nicht kein keine nie pas jamais nunca jamás",
     "report": "said says called reported quoted wrote sagte schrieb nannte dit écrit dijo escribió llamó",
 }
@@ -75,7 +75,8 @@ def _fading(symbol: str, weight: float, words: int) -> Transducer:
 def grammar() -> Transducer:
     """Insults and threats, heavier at a target, lighter when negated or reported."""
     insult = Transducer({0: {"insult": (0, 0.0)}})
-    threat = Transducer({0: {"target": (1, 0.0)}, 1: {"threat": (1, 1.0)}})
+    # The target can stand before the threat or after it.
+    threat = Transducer({0: {"target": (1, 0.0), "threat": (2, 0.0)}, 1: {"threat": (1, 1.0)}, 2: {"target": (1, 1.0)}})
     parts = [threat, _fading("target", 0.5, 4), _fading("negation", -1.0, 3), Transducer({0: {"report": (1, 0.0)}}, {1: -0.7})]
     for part in parts:
         insult = insult.compose(part)
@@ -98,6 +99,7 @@ class ToxicityModel:
         for symbol, words in GRAMMAR_WORDS.items():
             data = np.frombuffer(words.encode(), np.uint8)
             self.symbols |= dict.fromkeys(split(data, np.array([0, len(data)])).code.tolist(), symbol)
+        self.threats = np.array([code for code, symbol in self.symbols.items() if symbol == "threat"], np.uint64)
 
     def clauses(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The heaviest clause and the sum over clauses, for each document of a block."""
@@ -109,7 +111,7 @@ class ToxicityModel:
             known = self.codes[place] == code[at] if len(self.codes) else np.zeros(len(at), bool)
             np.maximum.at(weight, at[known], self.weights[place[known]])
         out = np.zeros((words.n_docs, 2))
-        toxic = np.flatnonzero(weight)
+        toxic = np.flatnonzero((weight > 0) | np.isin(words.code, self.threats))
         if not len(toxic):
             return out
         ends = np.concatenate([[0], np.cumsum(_CLAUSE_END[data])])
@@ -125,7 +127,7 @@ class ToxicityModel:
         """The weight that the grammar gives a clause."""
         state, total = self.grammar.start, 0.0
         for code, weight in zip(codes, weights):
-            symbol = "insult" if weight else self.symbols.get(code, "other")
+            symbol = self.symbols.get(code, "insult" if weight else "other")
             state, more = self.grammar.step(state, symbol)
             if weight or more:
                 total += max(0.0, weight + more + self.grammar.carried[state])
@@ -136,7 +138,8 @@ class ToxicityModel:
 
 
 def _features(clauses: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(clauses)), clauses[:, 0] > 0, clauses[:, 0], np.log1p(clauses[:, 1])])
+    total = np.log1p(clauses[:, 1])  # a few weak clauses say less than many, so the curve can bend
+    return np.column_stack([np.ones(len(clauses)), clauses[:, 0], total, np.maximum(0, total - 2)])
 
 
 def _terms(words: Words) -> list[np.ndarray]:
@@ -179,10 +182,12 @@ def fit_toxicity_model(labelled: DataFrame, least_documents: int = 4, least_weig
 
     rows = labelled.where("half = 1").mapInArrow(in_batches(read), "heaviest double, total double, toxic int").toArrow()
     x, y = _features(np.column_stack([rows.column(k).to_numpy() for k in (0, 1)])), rows.column(2).to_numpy()
+    ridge = np.diag([0.001, 0.1, 0.1, 0.1])
     for _ in range(30):  # Newton's steps for the logistic curve
         p = 1 / (1 + np.exp(-x @ model.curve))
-        slope = x.T @ (y - p) - 0.1 * model.curve
-        model.curve = model.curve + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(4), slope)
+        slope = x.T @ (y - p) - ridge @ model.curve
+        model.curve = model.curve + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, slope)
+        model.curve[1:] = np.maximum(model.curve[1:], 0)  # a toxic clause never lowers the score
     return model
 
 
