@@ -109,18 +109,20 @@ class LanguageModel:
     def train(self, state: np.ndarray, tokens: Tokens) -> None:
         """Gradient updates of the feature weights, and counts of entries by last class."""
         size = BUCKETS * CLASSES
-        weights = state[:size].reshape(BUCKETS, CLASSES)
-        features, target = tokens.features(), class_of(tokens.code)
+        # Updates work in 32 bits, sums over tasks in 64.
+        weights = state[:size].astype(np.float32).reshape(BUCKETS, CLASSES)
+        features, target = tokens.features().astype(np.uint16), class_of(tokens.code)
         for at in range(0, len(target), BATCH_TOKENS):
             part, y = features[:, at : at + BATCH_TOKENS], target[at : at + BATCH_TOKENS]
             error = np.exp(self.class_scores(part, weights))
             error[np.arange(len(y)), y] -= 1
             for feature in part:
-                bucket, first = np.unique(feature, return_index=True)
                 order = np.argsort(feature, kind="stable")
-                start = np.searchsorted(feature[order], bucket)
+                in_order = feature[order]
+                start = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
                 total = np.add.reduceat(error[order], start, axis=0)
-                weights[bucket] -= total / (np.diff(np.append(start, len(y))) + 4)[:, None]
+                weights[in_order[start]] -= total / (np.diff(np.append(start, len(y))) + 4).astype(np.float32)[:, None]
+        state[:size] = weights.reshape(-1)
         entries = self.words_total() + CLASSES
         cell = class_of(tokens.before(1)) * entries + self.look_up(tokens.code)[1]
         state[size:-1] += np.bincount(cell, minlength=CLASSES * entries)
