@@ -246,3 +246,15 @@ def holdout_error(split: DataFrame, min_common: int = 2, k: int = 50,
         F.sqrt(F.avg(error * error)).alias("rmse"))
     coverage = F.col("n_predicted") / F.nullif(F.col("n_heldout"), F.lit(0))
     return summary.select("n_heldout", "n_predicted", coverage.alias("coverage"), "rmse")
+
+
+def recommendation_reasons(recommended: DataFrame, utility: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """The ratings that each recommendation rests on: user, item, rated_item, rated, weight.
+
+    These are the user's ratings of the item's neighbours, weighted by similarity; the weights of
+    a recommendation sum to 1. ``neighbors`` are those that the predictions were made with."""
+    near = neighbors.select(F.col("target").alias("item"), F.col("neighbor").alias("rated_item"), "sim")
+    rated = utility.select(F.col("item").alias("rated_item"), "user", F.col("rating").alias("rated"))
+    found = recommended.select("user", "item").join(near, "item").join(rated, ["rated_item", "user"])
+    total = F.sum("sim").over(Window.partitionBy("user", "item"))
+    return found.select("user", "item", "rated_item", "rated", (F.col("sim") / total).alias("weight"))

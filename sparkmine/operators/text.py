@@ -118,3 +118,21 @@ def approx_top_words(df: DataFrame, tokens: str = "tokens", k: int = 1000,
                     .alias("_top"))
     return top.select(F.inline("_top")).select(F.col("item").alias("word"),
                                                F.col("count").cast("bigint").alias("est_count"))
+
+
+def word_summaries(df: DataFrame, by: Sequence[str], tokens: str = "tokens",
+                   max_items_tracked: int = 100_000) -> DataFrame:
+    """One frequent-items sketch of the tokens of each group of ``by``: by, summary.
+
+    A sketch holds at most ``max_items_tracked`` counters however large its group is, and
+    sketches of any groups can be combined later."""
+    words = df.select(*by, F.explode(tokens).alias("word"))
+    return words.groupBy(*by).agg(F.expr(f"approx_top_k_accumulate(word, {int(max_items_tracked)})").alias("summary"))
+
+
+def top_words_from_summaries(summaries: DataFrame, by: Sequence[str], k: int = 1000) -> DataFrame:
+    """The ``k`` most frequent words of each group of ``by``, from the sketches of
+    ``word_summaries`` alone: by, word, est_count."""
+    combined = summaries.groupBy(*by).agg(F.expr("approx_top_k_combine(summary)").alias("_all"))
+    top = combined.select(*by, F.expr(f"inline(approx_top_k_estimate(_all, {int(k)}))"))
+    return top.select(*by, F.col("item").alias("word"), F.col("count").cast("bigint").alias("est_count"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators import recommend as cf
+from sparkmine.operators.pair_sums import similarity_from_sums
 from sparkmine.operators.relational import kcore
 from sparkmine.plans.io import persist_result
 from sparkmine.sources.tables import read_table
@@ -270,3 +271,26 @@ def item_cf_holdout_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error and coverage of the recommender on each active reviewer's latest rating."""
     ratings = cf.utility_matrix(_reviews(spark, tables_dir), MIN_REVIEWERS, MIN_PRODUCTS, with_time=True)
     return cf.holdout_error(persist_result(cf.hold_out_latest(ratings), "ratings_split"))
+
+
+RECOMMENDATION_REASONS_SQL = ALL_PAIRS_SQL + """,
+best AS (SELECT user, item FROM pred
+  QUALIFY row_number() OVER (PARTITION BY user ORDER BY rating DESC, n_neighbors DESC, item) <= 10)
+SELECT b.user, b.item, t.neighbor AS rated_item, um.rating AS rated,
+       t.sim / sum(t.sim) OVER (PARTITION BY b.user, b.item) AS weight
+FROM best b JOIN top t USING (item) JOIN um ON um.item = t.neighbor AND um.user = b.user"""
+
+
+def recommendation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each recommendation with the reviewer's own ratings it rests on, and their weights."""
+    um = persist_result(utility(spark, tables_dir), "utility_matrix")
+    neighbors = persist_result(cf.all_item_neighbors(um, 2, NEIGHBORS), "neighbors")
+    recommended = cf.top_recommendations(cf.predict_ratings(um, neighbors))
+    return cf.recommendation_reasons(recommended, um, neighbors)
+
+
+def recommendations_from_sums(ratings: DataFrame, sums: DataFrame) -> DataFrame:
+    """Everyone's recommendations, with similarities read from stored sums of product pairs."""
+    sims = similarity_from_sums(sums, ratings)
+    neighbors = cf.top_neighbors(cf.symmetric_neighbors(sims), NEIGHBORS, key="item").withColumnRenamed("item", "target")
+    return cf.top_recommendations(cf.predict_ratings(ratings, neighbors))

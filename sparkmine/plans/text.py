@@ -60,9 +60,10 @@ def letter_stats_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.letter_stats(_passages(spark, tables_dir), "text")
 
 
-def text_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reviews with rating, text and verified flag; repeats stay separate reviews."""
-    return require_fields(read_table(spark, tables_dir, "reviews"), TEXT_FIELDS)
+def text_reviews(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
+    """Reviews with rating, text, verified flag and the fields in ``more``, none of them null;
+    repeats stay separate reviews."""
+    return require_fields(read_table(spark, tables_dir, "reviews"), [*TEXT_FIELDS, *more])
 
 
 def tokenized_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,6 +130,22 @@ def approx_top_review_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.approx_top_words(tokenized_reviews(spark, tables_dir), "tokens", N_WORDS)
 
 
+# The first second of year 1 and the last of year 9999, between which dates exist.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def top_words_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent review words of each month, from one small stored summary per day.
+
+    The summaries are written once; any period is answered by combining its days."""
+    reviews = text_reviews(spark, tables_dir, "unixReviewTime")
+    dated = reviews.where(F.col("unixReviewTime").between(FIRST_SECOND, LAST_SECOND))
+    day = F.date_from_unix_date(F.expr("cast(floor(unixReviewTime / 86400D) as int)"))
+    daily = tx.word_summaries(tx.tokenize_reviews(dated, "reviewText").withColumn("day", day), ["day"])
+    stored = persist_result(daily, "daily-words").withColumn("month", F.trunc("day", "month"))
+    return tx.top_words_from_summaries(stored, ["month"], N_WORDS)
+
+
 def word_rating_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vocabulary word: regression of rating on relative frequency, without and with
     verified purchase as control, with one-sided p-values and Bonferroni correction."""

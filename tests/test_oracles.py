@@ -60,6 +60,8 @@ CASES = [
     (feed.dedupe_feed_redeliveries, feed.DEDUPE_FEED_REDELIVERIES_SQL),
     (feed.upsert_review_feed, feed.UPSERT_REVIEW_FEED_SQL),
     (feed.item_cf_after_feed, feed.ITEM_CF_AFTER_FEED_SQL),
+    (recommend.recommendation_reasons, recommend.RECOMMENDATION_REASONS_SQL),
+    (feed.recommendation_changes_after_feed, feed.RECOMMENDATION_CHANGES_SQL),
 ]
 
 

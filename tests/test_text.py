@@ -2,6 +2,7 @@ import math
 import re
 
 from sparkmine.operators import text as tx
+from sparkmine.plans import text as tx_plans
 
 # Invented sentences, with odd white space (tab, no-break and ideographic spaces, U+001F,
 # zero-width space), case, accents and punctuation.
@@ -84,3 +85,19 @@ def test_approx_top_words_within_bound(spark):
     assert set(got) == {f"w{i}" for i in range(10)}
     assert all(abs(got[f"w{i}"] - (50 - i)) <= 1 for i in range(10))
     assert re.fullmatch(r"w\d+", next(iter(got)))
+
+
+def test_monthly_top_words_within_bound(spark, sf001):
+    """Counts from daily summaries stay within 0.0001 of a month's tokens of the exact ones."""
+    dated = tx_plans.text_reviews(spark, sf001, "unixReviewTime")
+    words = tx.tokenize_reviews(dated, "reviewText").selectExpr("trunc(timestamp_seconds(unixReviewTime), 'month') as month", "explode(tokens) as word")
+    exact, got = {}, {}
+    for r in words.where("month is not null").groupBy("month", "word").count().collect():
+        exact.setdefault(r["month"], {})[r["word"]] = r["count"]
+    for r in tx_plans.top_words_by_month(spark, sf001).collect():
+        got.setdefault(r["month"], {})[r["word"]] = r["est_count"]
+    assert got.keys() == exact.keys()
+    for month, counts in exact.items():
+        slack, cut = 0.0001 * sum(counts.values()), sorted(counts.values(), reverse=True)[999] if len(counts) >= 1000 else 0
+        assert len(got[month]) <= 1000 and all(w in got[month] for w, c in counts.items() if c >= cut + slack)
+        assert all(counts[w] >= cut - slack and abs(n - counts[w]) <= slack for w, n in got[month].items())
