@@ -134,11 +134,12 @@ def start_daily_item_ratings(spark: SparkSession, source_dir: str, sink_dir: str
                              checkpoint_dir: str, available_now: bool = True,
                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running per-product, per-UTC-day review count and mean rating. There is no watermark:
-    a late record updates its own day however old it is. State grows with (product, day)."""
+    a late record updates its own day however old it is. State grows with (product, day). Times
+    too large for a date, such as milliseconds, count under the NULL day."""
     parsed = parse_review_lines(feed_stream(spark, source_dir, max_files_per_trigger))
     rows = parsed.where(F.col("is_valid") & F.col("asin").isNotNull()
                         & F.col("overall").isNotNull() & F.col("unixReviewTime").isNotNull())
-    day = F.date_from_unix_date(F.floor(F.col("unixReviewTime") / 86400).cast("int"))
+    day = F.date_from_unix_date(F.floor(F.col("unixReviewTime") / 86400).try_cast("int"))
     daily = rows.groupBy("asin", day.alias("day")).agg(F.count("*").alias("n"),
                                                        F.avg("overall").alias("mean"))
 

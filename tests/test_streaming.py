@@ -1,8 +1,9 @@
 import datetime
+from pathlib import Path
 
 from sparkmine.streaming import reviews as rs
 from sparkmine.streaming import transactions as ts
-from sparkmine.streaming.sinks import read_appended, read_last_batch, read_latest_per_key
+from sparkmine.streaming.sinks import fold_updates, read_appended, read_last_batch, read_latest_per_key
 
 # Invented transaction lines landing in two waves.
 WAVE1 = ["txn_id,kind,user_id,amount", "1,w,u1,10", "2,w,u2,20", "3,w,u1,N/A"]
@@ -88,3 +89,28 @@ def test_compaction_keeps_the_table_and_later_changes(spark, scratch_dir):
             rs.compact_review_table(spark, table)
             assert sorted(map(tuple, rs.read_review_table(spark, table).select("asin", "overall").collect())) == before
     assert sorted((r["asin"], r["overall"]) for r in rs.read_review_table(spark, table).collect()) == [("A", 5.0), ("B", 4.0)]
+
+
+def test_keyed_state_lies_on_disk_and_updates_fold(spark, scratch_dir):
+    """Folding between two runs changes nothing that is read, nor what later batches add."""
+    src, log, folded = f"{scratch_dir}/landing/w*", f"{scratch_dir}/by_user", f"{scratch_dir}/folded"
+    for wave, lines in enumerate([WAVE1, WAVE2, ["7,w,u3,1"]]):
+        land(spark, scratch_dir, wave, lines, 100 * wave)
+        run(ts.start_txn_stats_by_user(spark, src, log, f"{scratch_dir}/ckpt"))
+        whole = sorted(map(tuple, read_latest_per_key(spark, log, ["key"]).collect()))
+        if wave:
+            assert sorted(map(tuple, read_latest_per_key(spark, log, ["key"], folded).collect())) == whole
+        fold_updates(spark, log, folded, ["key"])
+        assert sorted(map(tuple, read_latest_per_key(spark, log, ["key"], folded).collect())) == whole
+    state = {p.suffix for p in Path(f"{scratch_dir}/ckpt/state").rglob("*") if p.is_file()}
+    assert state & {".zip", ".changelog"} and ".delta" not in state
+
+
+def test_times_too_large_for_a_date_count_under_the_null_day(spark, scratch_dir):
+    """Made-up feed lines; the second gives its time in microseconds."""
+    lines = [f'{{"asin":"A","reviewerID":"R","overall":4.0,"unixReviewTime":{t}}}' for t in (86_400, 1_500_000_000_000_000)]
+    rows = [(i, datetime.datetime(2018, 10, 1), line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "line_id bigint, received_at timestamp, line string").write.parquet(f"{scratch_dir}/landing/w0")
+    run(rs.start_daily_item_ratings(spark, f"{scratch_dir}/landing/w*", f"{scratch_dir}/daily", f"{scratch_dir}/ckpt"))
+    got = {r["day"]: (r["n"], r["mean"]) for r in read_latest_per_key(spark, f"{scratch_dir}/daily", ["asin", "day"]).collect()}
+    assert got == {datetime.date(1970, 1, 2): (1, 4.0), None: (1, 4.0)}
