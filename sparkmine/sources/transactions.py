@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_BLANKS = " \t\r\n"
-# Optional sign, digits with an optional point and fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Optional sign, digits with an optional point and fraction, optional exponent. Unlike "$", "\z"
+# doesn't match before a line terminator.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_transactions(lines: DataFrame, key_col: int = 2, line: str = "line") -> DataFrame:

@@ -92,3 +92,11 @@ def test_whole_keys_only(spark):
     assert all(r["count"] == len([i for i in range(2000) if f"u{i % 37}" == r["key"]])
                for r in counts.collect())
     assert counts.where(F.col("count") == 0).count() == 0
+
+
+def test_amount_before_a_line_terminator_is_invalid(spark):
+    """Made-up lines: U+0085, U+2028 and a form feed after the amount are neither blanks nor digits."""
+    lines = spark.createDataFrame([(i, "f", f"1,d,u1,12{end}") for i, end in enumerate(["", "\n", "\x85", " ", "\f"])],
+                                  "line_id long, source_file string, line string")
+    assert sorted(r["line_id"] for r in valid_transactions(lines).collect()) == [0, 1]
+    assert sorted(r["line_id"] for r in invalid_transactions(lines).collect()) == [2, 3, 4]
