@@ -3,6 +3,7 @@ per key, mean centring, set difference and iterated support filtering (k-core)."
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators.joins import join_group_values
 
+#: Rounds of `kcore` whose findings stay in files of their own before they are put together.
+KCORE_PARTS = 10
+
 
 def require_fields(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where every listed column is non-null, projected to exactly those columns."""
@@ -84,18 +88,31 @@ def kcore(df: DataFrame, item: str, user: str, min_item: int, min_user: int) ->
     """Largest subset of rows where every item has ``min_item`` rows and every user
     ``min_user`` rows, found by removing failing items and users until nothing changes.
 
-    Each round is two partially aggregated counts and two semi joins; the surviving rows are
-    checkpointed to the shared checkpoint folder so the lineage stays one round long.
+    All rows are counted once. Each later round takes the rows that the last one removed off the
+    counts of their items and users, and looks for failing keys among those only. What a round
+    finds is checkpointed to the shared checkpoint folder. Rows with a null key are dropped.
     """
     from sparkmine.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
-    current = df.checkpoint(eager=True)
-    size, before = current.count(), None
-    while size != before:
-        items = support_counts(current, item, "_n").where(F.col("_n") >= min_item).select(item)
-        users = support_counts(current, user, "_n").where(F.col("_n") >= min_user).select(user)
-        nxt = current.join(items, item, "left_semi").join(users, user, "left_semi")
-        nxt = nxt.checkpoint(eager=True)
-        current, before, size = nxt, size, nxt.count()
-    return current
+    rows = df.where(F.col(item).isNotNull() & F.col(user).isNotNull()).checkpoint()
+    least = {item: min_item, user: min_user}
+    counts = {k: support_counts(rows, k, "_n").checkpoint() for k in least}
+    failing = {k: counts[k].where(F.col("_n") < n).select(k).checkpoint() for k, n in least.items()}
+    gone = {k: failing[k].limit(0) for k in least}
+    removed = rows.select(item, user).limit(0)
+    for number in itertools.count(1):
+        if all(keys.isEmpty() for keys in failing.values()):
+            break
+        by_item = rows.join(failing[item], item, "left_semi").join(gone[user], user, "left_anti")
+        by_user = rows.join(failing[user], user, "left_semi").join(gone[item].union(failing[item]), item, "left_anti")
+        lost = by_item.unionByName(by_user).select(item, user).checkpoint()
+        removed = removed.unionByName(lost)
+        gone = {k: gone[k].union(failing[k]) for k in least}
+        if number % KCORE_PARTS == 0:
+            removed, gone = removed.checkpoint(), {k: keys.checkpoint() for k, keys in gone.items()}
+        for k, n in least.items():
+            less = support_counts(removed.join(lost.select(k), k, "left_semi"), k, "_less")
+            now = counts[k].join(less, k).where(F.col("_n") - F.col("_less") < n)
+            failing[k] = now.join(gone[k], k, "left_anti").select(k).checkpoint()
+    return rows.join(gone[item], item, "left_anti").join(gone[user], user, "left_anti").select(*df.columns)

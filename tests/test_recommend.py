@@ -132,3 +132,13 @@ def test_blank_product_codes_survive_writing(spark):
     rows = spark.createDataFrame([("", 1), ("x", 2), (None, 3)], "item string, n int")
     back = persist_result(rows, "blank_codes", partition_by=["item"])
     assert sorted(back.collect(), key=lambda r: r["n"]) == rows.collect()
+
+
+def test_kcore_follows_a_chain_of_removals(spark, monkeypatch):
+    """Each removed pair makes the next one fail; a dense block of made-up ratings stays."""
+    monkeypatch.setattr("sparkmine.operators.relational.KCORE_PARTS", 2)
+    chain = [(f"i{k}", f"u{k + side}", 1.0) for k in range(4) for side in (0, 1)]
+    block = [(item, user, 2.0) for item in "xyz" for user in "pqr"]
+    rows = spark.createDataFrame(chain + block + [(None, "p", 1.0), ("x", None, 1.0)], "item string, user string, rating double")
+    assert sorted(map(tuple, kcore(rows, "item", "user", 2, 2).collect())) == sorted(block)
+    assert kcore(rows, "item", "user", 20, 2).count() == 0
