@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators import recommend as cf
+from sparkmine.operators.factors import taste_factors
 from sparkmine.operators.pair_sums import similarity_from_sums
 from sparkmine.operators.relational import kcore
 from sparkmine.plans.io import persist_result
@@ -294,3 +295,9 @@ def recommendations_from_sums(ratings: DataFrame, sums: DataFrame) -> DataFrame:
     sims = similarity_from_sums(sums, ratings)
     neighbors = cf.top_neighbors(cf.symmetric_neighbors(sims), NEIGHBORS, key="item").withColumnRenamed("item", "target")
     return cf.top_recommendations(cf.predict_ratings(ratings, neighbors))
+
+
+def learn_taste_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taste factors of every active reviewer and well-supported product, which estimate any
+    missing rating, also where no similar product was rated."""
+    return taste_factors(persist_result(utility(spark, tables_dir), "utility_matrix"))
