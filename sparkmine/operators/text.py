@@ -86,16 +86,20 @@ def relative_frequency(tokenized: DataFrame, vocabulary: DataFrame,
     With ``by``, each group of these columns has its own vocabulary, and as their number has no
     bound, nothing is broadcast by force.
     """
-    # Sorted by a generator, which keeps the optimizer from repeating it for each word.
-    ordered = tokenized.select("*", F.explode(F.array(F.sort_array(tokens))).alias("_ordered"))
-    counted = ordered.withColumn("_counts", word_runs(F.col("_ordered")))
-    exploded = counted.select(*by, *keep, n_distinct, F.inline("_counts"))
+    exploded = count_in_reviews(tokenized, tokens).select(*by, *keep, n_distinct, F.inline("words"))
     vocab = vocabulary.select(*by, "word").distinct()
     vocab = vocab if by else F.broadcast(vocab)
     return exploded.join(vocab, [*by, "word"], "left_semi").select(
         *by, *keep, "word", (F.col("_occ") / F.col(n_distinct)).alias("rel_freq"))
 
 
+def count_in_reviews(tokenized: DataFrame, tokens: str = "tokens") -> DataFrame:
+    """Replace the tokens by ``words``: each distinct token of the row with its occurrences."""
+    # Sorted by a generator, which keeps the optimizer from repeating it for each word.
+    ordered = tokenized.select("*", F.explode(F.array(F.sort_array(tokens))).alias("_ordered"))
+    return ordered.withColumn("words", word_runs(F.col("_ordered"))).drop("_ordered", tokens)
+
+
 def word_runs(ordered: Column) -> Column:
     """Array of (word, _occ): the runs of equal words in a sorted array, without a shuffle."""
     places = F.when(F.size(ordered) > 0, F.sequence(F.lit(1), F.size(ordered)))

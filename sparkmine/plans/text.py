@@ -3,6 +3,8 @@ review texts."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,17 +148,30 @@ def top_words_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.top_words_from_summaries(stored, ["month"], N_WORDS)
 
 
+def _rating_study(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The regressions of ``y`` on each top word's relative frequency, in each group of ``by``.
+
+    ``counted`` holds stored rows ``y, z, n_distinct, words``, so that counting the vocabulary,
+    the frequencies and the corpus moments read columns and tokenise nothing again."""
+    words = counted.select(*by, "y", "z", "n_distinct", F.inline("words"))
+    counts = words.groupBy(*by, "word").agg(F.sum("_occ").alias("count"))
+    # Without groups the vocabulary is a bounded table and is broadcast.
+    vocabulary = tx.top_vocabulary_by(counts, by, N_WORDS) if by else F.broadcast(tx.top_vocabulary(counts, N_WORDS))
+    freqs = words.join(vocabulary.select(*by, "word"), [*by, "word"], "left_semi")
+    return fit_words(counted, freqs.withColumn("x", F.col("_occ") / F.col("n_distinct")), N_WORDS, by=by)
+
+
+def _counted_reviews(reviews: DataFrame, *keep: str) -> DataFrame:
+    """Reviews with the words of their texts counted, written once and read back."""
+    counted = tx.count_in_reviews(tx.tokenize_reviews(reviews, "reviewText"))
+    rating, control = F.col("overall").alias("y"), F.col("verified").cast("double").alias("z")
+    return persist_result(counted.select(*keep, rating, control, "n_distinct", "words"), "counted-reviews")
+
+
 def word_rating_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vocabulary word: regression of rating on relative frequency, without and with
     verified purchase as control, with one-sided p-values and Bonferroni correction."""
-    tokenized = tokenized_reviews(spark, tables_dir).select("overall", "verified", "tokens",
-                                                            "n_distinct")
-    observations = tokenized.select(F.col("overall").alias("y"),
-                                    F.col("verified").cast("double").alias("z"))
-    freqs = _frequencies(tokenized).select("word", F.col("rel_freq").alias("x"),
-                                           F.col("overall").alias("y"),
-                                           F.col("verified").cast("double").alias("z"))
-    return fit_words(observations, freqs, N_WORDS)
+    return _rating_study(_counted_reviews(text_reviews(spark, tables_dir)))
 
 
 def word_rating_tests_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,14 +182,8 @@ def word_rating_tests_by_category(spark: SparkSession, tables_dir: str) -> DataF
     """
     groups = read_table(spark, tables_dir, "item_categories").select("asin", "category")
     groups = groups.where(F.col("category").isNotNull()).distinct()
-    reviews = require_fields(read_table(spark, tables_dir, "reviews"), ["asin", *TEXT_FIELDS])
-    tokenized = tx.tokenize_reviews(reviews.join(groups, "asin"), "reviewText").select(
-        "category", F.col("overall").alias("y"), F.col("verified").cast("double").alias("z"),
-        "tokens", "n_distinct")
-    by = ["category"]
-    vocabulary = tx.top_vocabulary_by(tx.word_count(tokenized, by=by), by, N_WORDS)
-    freqs = tx.relative_frequency(tokenized, vocabulary, keep=("y", "z"), by=by)
-    return fit_words(tokenized, freqs.withColumnRenamed("rel_freq", "x"), N_WORDS, by=by)
+    counted = _counted_reviews(text_reviews(spark, tables_dir, "asin"), "asin")
+    return _rating_study(counted.join(groups, "asin"), ["category"])
 
 
 def word_rating_association(spark: SparkSession, tables_dir: str) -> DataFrame:
