@@ -23,6 +23,8 @@ from sparkmine.sources.tables import read_table
 #: Words of an anchor, and log2 of the cells in each of the sketch's two rows.
 ANCHOR_WORDS = 10
 CELLS_LOG2 = 26
+#: Windows of a run, whose repeats are bits of one number.
+RUN_WINDOWS = 63
 
 
 def remove_repeats(docs: DataFrame, window_words: int = 35) -> DataFrame:
@@ -135,6 +137,9 @@ def _runs(sketch, window_words: int):
         window = span_codes(words.code, start, start + window_words, 1)
         new = np.ones(len(start), bool)
         new[1:] = (place[1:] != place[:-1]) | (start[1:] != start[:-1] + 1)
+        if window_words - ANCHOR_WORDS >= RUN_WINDOWS:  # longer runs don't fit the bits
+            at = np.arange(len(new))
+            new |= (at - np.maximum.accumulate(np.where(new, at, 0))) % RUN_WINDOWS == 0
         first = np.flatnonzero(new)
         size = np.diff(np.append(first, len(start)))
         whole = span_codes(window, first, first + size, 2)

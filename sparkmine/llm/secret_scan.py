@@ -35,6 +35,8 @@ _CONTEXT = re.compile(b"|".join(_CONTEXT_WORDS), re.IGNORECASE)
 REACH = 80
 #: Strings long enough for a key, and the first line of a private key.
 _RUN = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A value given to a name that ends in a context word or goes on shortly after it.
+_GIVEN = re.compile(rb"(?:" + b"|".join(_CONTEXT_WORDS) + rb""")[A-Za-z0-9_-]{0,40}["']?\s{0,8}[:=]\s{0,8}["']?([A-Za-z0-9+/_-]{8,}={0,2})""", re.IGNORECASE)
 _KEY_BLOCK = re.compile(rb"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY[A-Z ]{0,40}-----\s*")
 
 #: Common identifiers of program code and settings, which the compressor knows beforehand.
@@ -82,13 +84,25 @@ def _key_blocks(text: bytes, novelty: Novelty, threshold: float) -> list[tuple[i
     return spans
 
 
+def _mixed(text: bytes) -> bool:
+    """Whether a string mixes letters with digits, or changes to upper case every few letters.
+
+    Plain words and CamelCase names are as new to the compressor as a random string, but don't."""
+    if re.search(rb"[A-Za-z]", text) and re.search(rb"[0-9]", text):
+        return True
+    return 6 * len(re.findall(rb"[a-z][A-Z]", text)) >= len(text)
+
+
 def _novel_strings(text: bytes, taken: list[tuple[int, int, int]], novelty: Novelty, threshold: float) -> list[tuple[int, int, int]]:
     """Every string in a sensitive context that passes the compression test and overlaps no span of `taken`.
 
     A string is in context shortly after a context word, on this line or the next ones, or where
     only a separator parts it from a string that passed. If a name and its value are one string,
-    the part after a context word in it is judged too.
+    the part after a context word in it is judged too. Values given to a name with a context word
+    may be short, of eight characters or more.
     """
+    given = {m.span(1) for m in _GIVEN.finditer(text)}
+    given = [(a, 3, b) for a, b in sorted(given) if b - a < 16 and _mixed(text[a:b]) and novelty(text, a, b) >= threshold]
     words, taken = [m.end() for m in _CONTEXT.finditer(text)], sorted(taken)
     spans, last, k = [], None, 0
     for run in _RUN.finditer(text):
@@ -103,12 +117,14 @@ def _novel_strings(text: bytes, taken: list[tuple[int, int, int]], novelty: Nove
         places = [start] if near or follows else []
         places += [words[i], words[j - 1]] if i < j else []
         for at in dict.fromkeys(places):
-            mixed = re.search(rb"[0-9]", text[at:end]) and re.search(rb"[A-Za-z]", text[at:end])
-            if mixed and novelty(text, at, end) >= threshold:
+            if _mixed(text[at:end]) and novelty(text, at, end) >= threshold:
                 spans.append((at, 3, end))
                 last = end
                 break
-    return spans
+    taken = sorted([*taken, *spans])
+    starts = [a for a, *_ in taken]
+    free = lambda a, b: (i := bisect_right(starts, b - 1)) == 0 or taken[i - 1][2] <= a
+    return spans + [x for x in given if free(x[0], x[2])]
 
 
 def spans_of(text: bytes, novelty: Novelty, threshold: float) -> list[tuple[int, int, int]]:
@@ -154,18 +170,20 @@ def find_secrets(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
     ``spans`` are structs ``kind, start, end`` in code points (end exclusive), by start and then
     in the order of `KINDS`. Known shapes are assignments of six or more characters to a
     password, secret, token or API key, access keys, and 24 or more hexadecimal digits; a
-    ``novel`` span is the body of a private key, or a string of letters and digits that overlaps
-    none of the others, and adds at least `threshold` compressed bytes for each byte. Null and empty texts have no spans; repeated rows each keep a row; other columns are
-    ignored.
+    ``novel`` span is the body of a private key, or a string in a sensitive context that mixes
+    letters with digits or changes its case often, overlaps none of the others, and adds at least
+    `threshold` compressed bytes for each byte. Null and empty texts have no spans; repeated rows
+    each keep a row; other columns are ignored.
     """
 
     def block(rows: pa.RecordBatch, data, offsets):
-        flat, found = data.tobytes(), _scan(data, offsets, threshold)
+        found = _scan(data, offsets, threshold)
         out = []
         for i in range(rows.num_rows):
-            text = flat[offsets[i] : offsets[i + 1]] if i in found else b""
-            point = lambda at, text=text: len(text[:at].decode())
-            out.append([{"kind": KINDS[k], "start": point(a), "end": point(b)} for a, k, b in found.get(i, ())])
+            spans = found.get(i, ())
+            if spans:  # code points before each byte, counted once for the text
+                points = np.concatenate([[0], np.cumsum((data[offsets[i] : offsets[i + 1]] & 0xC0) != 0x80)])
+            out.append([{"kind": KINDS[k], "start": int(points[a]), "end": int(points[b])} for a, k, b in spans])
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         return pa.record_batch([rows.column("doc_id"), pa.array(out, kind)], ["doc_id", "spans"])
 

@@ -146,12 +146,17 @@ def _terms(words: Words) -> list[np.ndarray]:
     return [words.code, *[words.prefix(n) for n in PREFIX_BYTES]]
 
 
+#: The curve without labels: a text without a toxic clause scores 0.02.
+UNLABELLED_CURVE = np.array([-4.0, 1, 1, 1])
+
+
 def fit_toxicity_model(labelled: DataFrame, least_documents: int = 4, least_weight: float = 2.0) -> ToxicityModel:
     """Learn terms and the curve from ``labelled(doc_id, text, toxic)``.
 
     Every other row, by a hash of its id, teaches terms: those in at least `least_documents`
     toxic documents, with log odds of at least `least_weight`. The others set the curve, so it
-    doesn't trust terms more than new text bears out. Rows without a label are left out.
+    doesn't trust terms more than new text bears out. Rows without a label are left out. Without
+    labelled rows nothing is learned, and only the grammar's threats score above clean texts.
     """
     labelled = labelled.where("toxic is not null").withColumn("half", F.pmod(F.xxhash64("doc_id", "text"), F.lit(2)))
 
@@ -182,6 +187,9 @@ def fit_toxicity_model(labelled: DataFrame, least_documents: int = 4, least_weig
 
     rows = labelled.where("half = 1").mapInArrow(in_batches(read), "heaviest double, total double, toxic int").toArrow()
     x, y = _features(np.column_stack([rows.column(k).to_numpy() for k in (0, 1)])), rows.column(2).to_numpy()
+    if not len(y):
+        model.curve = UNLABELLED_CURVE
+        return model
     ridge = np.diag([0.001, 0.1, 0.1, 0.1])
     for _ in range(30):  # Newton's steps for the logistic curve
         p = 1 / (1 + np.exp(-x @ model.curve))

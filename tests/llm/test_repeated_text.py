@@ -16,3 +16,9 @@ def test_equals_brute_force(documents):
     rows = [(r.doc_id, r.text) for r in documents.collect()]
     got = [tuple(r) for r in remove_repeats(documents).collect()]
     assert sorted(got, key=str) == sorted(_brute_force(rows), key=str)
+
+
+def test_windows_longer_than_a_run(odd_documents):
+    rows = [(r.doc_id, r.text) for r in odd_documents.collect()]
+    got = [tuple(r) for r in remove_repeats(odd_documents, 100).collect()]
+    assert sorted(got, key=str) == sorted(_brute_force(rows, 100), key=str)
