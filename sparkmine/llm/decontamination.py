@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from sparkmine.llm.words import NOT_ALPHANUMERIC, Words, in_batches, mix, split, text_blocks
 from sparkmine.sources.tables import read_table
 
-SHIFT_CELLS = 1 << 16
+#: Cells of the shift table for each word of a pattern, so that most stay empty and allow a skip.
+CELLS_A_WORD = 8
 LANE_WORDS = 128
 #: Benchmark text that one pass over the documents searches for; more text takes more passes.
 PASS_BYTES = 16 << 20
@@ -33,10 +34,16 @@ class Patterns:
         self.words, self.item = words[order], item[order]
         self.suffix = _suffix(self.words[:, -2:]) if self.size > 1 else self.words[:, 0]
         width = min(2, self.size)
-        self.shift = np.full(SHIFT_CELLS, self.size - width + 1, np.int64)
+        # Neighbouring patterns share all words but one.
+        bits = int(np.clip(np.ceil(np.log2(CELLS_A_WORD * (len(words) + self.size))), 16, 28))
+        self.drop = np.uint64(64 - bits)
+        self.shift = np.full(1 << bits, self.size - width + 1, np.int32)
         for at in range(self.size - width + 1):
             code = _suffix(self.words[:, at : at + 2]) if self.size > 1 else self.words[:, 0]
-            np.minimum.at(self.shift, _cell(code), self.size - width - at)
+            np.minimum.at(self.shift, self.cell(code), self.size - width - at)
+
+    def cell(self, code: np.ndarray) -> np.ndarray:
+        return (code >> self.drop).astype(np.int64)
 
     def search(self, text: Words) -> tuple[np.ndarray, np.ndarray]:
         """First word and pattern of every occurrence."""
@@ -47,7 +54,7 @@ class Patterns:
         code = text.code
         if self.size > 1:
             code = np.concatenate([code[:1], _suffix(np.stack([code[:-1], code[1:]], 1))])
-        skip = self.shift[_cell(code)]
+        skip = self.shift[self.cell(code)]
         begin = np.arange(0, n, LANE_WORDS)
         at, end = np.maximum(begin, self.size - 1), np.minimum(begin + LANE_WORDS, n)
         stops = []
@@ -74,10 +81,6 @@ def _suffix(pair: np.ndarray) -> np.ndarray:
     return mix(pair[:, 0], 1) ^ mix(pair[:, 1], 2)
 
 
-def _cell(code: np.ndarray) -> np.ndarray:
-    return (code >> np.uint64(48)).astype(np.int64)
-
-
 def build_patterns(texts: pa.Array, window_words: int) -> list[Patterns]:
     """The windows of all texts, by length; a text with fewer words is one shorter window."""
     found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
@@ -91,13 +94,14 @@ def build_patterns(texts: pa.Array, window_words: int) -> list[Patterns]:
     return [Patterns(np.concatenate([w for w, _ in x]), np.concatenate([i for _, i in x])) for _, x in sorted(found.items())]
 
 
-def _parts(benchmark: DataFrame, window_words: int) -> Iterator[tuple[list[Patterns], pa.Array]]:
-    """Patterns and ids of the benchmark, in parts small enough for a task's memory."""
+def _parts(benchmark: DataFrame, window_words: int) -> Iterator[tuple[tuple[list[Patterns], pa.Array], bool]]:
+    """Patterns and ids of the benchmark, in parts small enough for a task's memory, and whether
+    a part is the last. The driver builds one part at a time."""
     items = benchmark.select("item_id", "text")
     n = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES))
     for k in range(n):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == k).toArrow()
-        yield build_patterns(part.column("text"), window_words), part.column("item_id").combine_chunks()
+        yield (build_patterns(part.column("text"), window_words), part.column("item_id").combine_chunks()), k == n - 1
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -113,10 +117,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = 10)
     ranges = "array<struct<first:int,last:int>>"
     schema = f"doc_id {kind}, text string, n_words long, hits {ranges}, items array<{item_kind}>"
     out = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"), F.array().cast(ranges).alias("hits"), F.array().cast(f"array<{item_kind}>").alias("items"))
-    parts = list(_parts(benchmark, window_words))
-    for k, part in enumerate(parts):
+    for part, last in _parts(benchmark, window_words):
         held = docs.sparkSession.sparkContext.broadcast(part)
-        out = out.mapInArrow(in_batches(_marker(held, k == len(parts) - 1)), schema)
+        out = out.mapInArrow(in_batches(_marker(held, last)), schema)
     return out.drop("text")
 
 
@@ -163,7 +166,7 @@ def _marker(held, last: bool):
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows of `docs`, all columns kept, whose text holds no window of a benchmark text."""
-    for part in _parts(benchmark, window_words):
+    for part, _ in _parts(benchmark, window_words):
         held = docs.sparkSession.sparkContext.broadcast(part)
 
         def clean(rows: pa.RecordBatch, data, offsets, held=held):

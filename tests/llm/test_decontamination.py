@@ -1,5 +1,6 @@
 import re
 
+import numpy as np
 import pytest
 
 from sparkmine.llm import decontamination
@@ -53,3 +54,11 @@ def test_equals_brute_force(documents, benchmark):
 def test_empty_benchmark(odd_documents, benchmark):
     found = find_passages(odd_documents, benchmark.limit(0))
     assert found.where("size(hits) > 0").count() == 0 and found.count() == odd_documents.count()
+
+
+def test_a_large_benchmark_still_allows_skips():
+    """300,000 words of an invented benchmark leave most of the shift table at its longest skip."""
+    draw = np.random.default_rng(1)
+    words = np.lib.stride_tricks.sliding_window_view(draw.integers(0, 1 << 63, 300_000).astype(np.uint64), 10)
+    patterns = decontamination.Patterns(words, np.arange(len(words)))
+    assert (patterns.shift == 9).mean() > 0.8
