@@ -111,17 +111,16 @@ class LanguageModel:
         size = BUCKETS * CLASSES
         # Updates work in 32 bits, sums over tasks in 64.
         weights = state[:size].astype(np.float32).reshape(BUCKETS, CLASSES)
-        features, target = tokens.features().astype(np.uint16), class_of(tokens.code)
+        features, target = tokens.features(), class_of(tokens.code)
         for at in range(0, len(target), BATCH_TOKENS):
             part, y = features[:, at : at + BATCH_TOKENS], target[at : at + BATCH_TOKENS]
             error = np.exp(self.class_scores(part, weights))
             error[np.arange(len(y)), y] -= 1
+            by_class = np.ascontiguousarray(error.T, np.float64)
             for feature in part:
-                order = np.argsort(feature, kind="stable")
-                in_order = feature[order]
-                start = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
-                total = np.add.reduceat(error[order], start, axis=0)
-                weights[in_order[start]] -= total / (np.diff(np.append(start, len(y))) + 4).astype(np.float32)[:, None]
+                total = np.stack([np.bincount(feature, x, BUCKETS) for x in by_class], 1)
+                total /= (np.bincount(feature, minlength=BUCKETS) + 4)[:, None]
+                weights -= total
         state[:size] = weights.reshape(-1)
         entries = self.words_total() + CLASSES
         cell = class_of(tokens.before(1)) * entries + self.look_up(tokens.code)[1]
