@@ -99,3 +99,15 @@ def test_alignment_equals_brute_force(spark, texts):
         again.append((r.doc_id, groups))
     assert sorted(again, key=str) == sorted(docs, key=str)
     assert all(r.in_group and {x.a for x in r.overlaps} == set(range(len(r.a_ids))) and {x.b for x in r.overlaps} == set(range(len(r.b_ids))) for r in rows)
+
+
+def test_digests_of_the_documents_table(spark, data_root):
+    """The jobs over a whole table give digests of what the libraries give."""
+    tables = f"{data_root}/sf0.001"
+    tokenizer = Tokenizer.from_file(_vocabulary("byte_bpe_50k.json"))
+    sha = lambda x: hashlib.sha256(x).hexdigest()
+    docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
+    ids = {d: tokenizer.encode(t, add_special_tokens=False).ids for d, t in docs.items()}
+    want = {(d, len(x), sha(b"".join(i.to_bytes(4, "little") for i in x)), sha(docs[d].encode())) for d, x in ids.items()}
+    assert {tuple(r) for r in byte_bpe.encoded_documents(spark, tables).collect()} == want
+    assert {r.doc_id for r in alignment.document_alignments(spark, tables).where("n_groups > 0 and length(groups_sha256) = 64").collect()} == {d for d, t in docs.items() if t}
