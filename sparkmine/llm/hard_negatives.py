@@ -10,7 +10,6 @@ of scores, and computes the products of the rows in the leaves exactly.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
