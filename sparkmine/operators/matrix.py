@@ -3,6 +3,8 @@ matrices. Absent entries are zero and repeated coordinates add."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +34,72 @@ def matmul(a: DataFrame, b: DataFrame) -> DataFrame:
     return products.groupBy("i", "j").agg(F.sum("_p").alias("v"))
 
 
+def block_matmul(a: DataFrame, b: DataFrame, row_blocks: int, column_blocks: int) -> DataFrame:
+    """The cells of ``matmul(a, b)``, computed in blocks of output rows and columns.
+
+    Entries travel, products don't: each entry of ``a`` goes to all blocks of its output row, each
+    entry of ``b`` to all blocks of its output column, and every term of a cell meets in one task,
+    which adds them up. An inner index shared by x entries of ``a`` and y of ``b`` so costs
+    ``x * column_blocks + y * row_blocks`` shuffled rows instead of up to ``x * y``.
+    """
+    def copies(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def block(index: str, n: int):
+        return F.pmod(F.xxhash64(index), F.lit(n)).cast("int")
+
+    left = a.where((F.col("v") != 0.0) & F.col("j").isNotNull()).select(
+        block("i", row_blocks).alias("_p"), copies(column_blocks).alias("_q"),
+        F.col("j").alias("_m"), F.lit(True).alias("_left"), F.col("i").alias("_x"), "v")
+    right = b.where((F.col("v") != 0.0) & F.col("i").isNotNull()).select(
+        copies(row_blocks).alias("_p"), block("j", column_blocks).alias("_q"),
+        F.col("i").alias("_m"), F.lit(False).alias("_left"), F.col("j").alias("_x"), "v")
+
+    # Every later grouping contains the block, so this is the only shuffle.
+    dealt = left.unionByName(right).repartition("_p", "_q")
+    entries = dealt.groupBy("_p", "_q", "_m", "_left", "_x").agg(F.sum("v").alias("v"))
+    entry = F.struct("_x", "v")
+    met = entries.groupBy("_p", "_q", "_m").agg(
+        F.collect_list(F.when(F.col("_left"), entry)).alias("_a"),
+        F.collect_list(F.when(~F.col("_left"), entry)).alias("_b"))
+    products = met.select("_p", "_q", F.explode("_a").alias("_a"), "_b").select(
+        "_p", "_q", "_a", F.explode("_b").alias("_b"))
+    cells = products.groupBy("_p", "_q", F.col("_a._x").alias("i"), F.col("_b._x").alias("j")).agg(
+        F.sum(F.col("_a.v") * F.col("_b.v")).alias("v"))
+    return cells.select("i", "j", "v")
+
+
+def product_blocks(a: DataFrame, b: DataFrame, tasks: int,
+                   list_rows: int = 100_000) -> tuple[int, int] | None:
+    """Row and column blocks with which ``block_matmul`` moves fewer rows than ``matmul``, or None.
+
+    One pass counts the entries of each inner index. There are at least ``tasks`` blocks, cut so
+    that the fewest copies travel, and more if an inner index would otherwise bring over
+    ``list_rows`` entries of one side to a block.
+    """
+    def counts(side: DataFrame, index: str, name: str) -> DataFrame:
+        return side.where(F.col("v") != 0.0).groupBy(F.col(index).alias("_m")).agg(
+            F.count("*").cast("double").alias(name))
+
+    sizes = counts(a, "j", "_a").join(counts(b, "i", "_b"), "_m").agg(
+        F.sum("_a").alias("a"), F.sum("_b").alias("b"), F.max("_a").alias("most_a"),
+        F.max("_b").alias("most_b"), F.sum(F.col("_a") * F.col("_b")).alias("products")).first()
+    if not sizes["products"]:
+        return None
+    rows = min(tasks, max(1, round(math.sqrt(tasks * sizes["a"] / sizes["b"]))))
+    rows = max(rows, math.ceil(sizes["most_a"] / list_rows))
+    columns = max(math.ceil(tasks / rows), math.ceil(sizes["most_b"] / list_rows))
+    moved = sizes["a"] * columns + sizes["b"] * rows
+    return (rows, columns) if moved < sizes["products"] else None
+
+
 def labelled_product(cells: DataFrame, left: str = "A", right: str = "B") -> DataFrame:
-    """``left x right`` from one table of labelled coordinate entries."""
-    return matmul(cells.where(F.col("label") == left), cells.where(F.col("label") == right))
+    """``left x right`` from one table of labelled coordinate entries, in blocks where heavy inner
+    indexes make that the smaller shuffle."""
+    a, b = cells.where(F.col("label") == left), cells.where(F.col("label") == right)
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = product_blocks(a, b, tasks)
+    return matmul(a, b) if blocks is None else block_matmul(a, b, *blocks)
 
 
 def dense_gram(df: DataFrame, values: str = "vals") -> DataFrame:
