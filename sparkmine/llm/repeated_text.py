@@ -25,22 +25,25 @@ ANCHOR_WORDS = 10
 CELLS_LOG2 = 26
 #: Windows of a run, whose repeats are bits of one number.
 RUN_WINDOWS = 63
+#: Occurrences from which an anchor counts as frequent, so that its windows are spread over tasks.
+FREQUENT = 10_000
 
 
-def remove_repeats(docs: DataFrame, window_words: int = 35) -> DataFrame:
+def remove_repeats(docs: DataFrame, window_words: int = 35, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_text`` for each row of ``docs(doc_id, text)``.
 
     A word goes if a window of `window_words` consecutive words over it also starts anywhere
     else, in the same or another document; windows are judged on the input. ``kept_text`` joins
     the other words by one space. Words are split at ASCII white space and compared unchanged.
     Null and empty texts have no words; repeated rows repeat each other's windows. Other columns
-    are ignored.
+    are ignored. Windows meet at their anchor, or at their own code if the anchor occurs `frequent`
+    times or more, so a common phrase in ever new surroundings doesn't fill one task.
     """
     if window_words < ANCHOR_WORDS:
         raise ValueError(f"window_words must be at least {ANCHOR_WORDS}")
     texts = docs.select("doc_id", "text").withColumn("text_code", F.xxhash64("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sketch = docs.sparkSession.sparkContext.broadcast(_repeated_cells(docs, window_words))
+    sketch = docs.sparkSession.sparkContext.broadcast(_repeated_cells(docs, window_words, frequent))
 
     runs = texts.mapInArrow(in_batches(_runs(sketch, window_words)), f"doc_id {kind}, text_code long, anchor long, start int, windows binary, repeated long")
     placed = runs.repartition("anchor").sortWithinPartitions("anchor")
@@ -79,9 +82,11 @@ def _cells(code: np.ndarray, row: int) -> np.ndarray:
     return mix(code, 11 + row) >> np.uint64(64 - CELLS_LOG2)
 
 
-def _repeated_cells(docs: DataFrame, window_words: int) -> np.ndarray:
-    """Two rows of bits: the sketch cells that count more than one anchor."""
+def _repeated_cells(docs: DataFrame, window_words: int, frequent: int) -> np.ndarray:
+    """Bits of the sketch's two rows: cells that count more than one anchor, then cells that count
+    `frequent` or more."""
     part = (1 << CELLS_LOG2) // SLICES
+    limit = min(max(frequent, 2), np.iinfo(np.uint16).max)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,24 +102,30 @@ def _repeated_cells(docs: DataFrame, window_words: int) -> np.ndarray:
                 yield pa.record_batch([pa.array(np.arange(SLICES) + row * SLICES, pa.int32()), pa.array([inside[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:])], pa.binary())], ["slice", "cells"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once: dict[int, np.ndarray] = {}
-        twice: dict[int, np.ndarray] = {}
+        total: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if k not in once:
-                    once[k], twice[k] = np.zeros(part, bool), np.zeros(part, bool)
-                cell = np.frombuffer(cells.as_buffer(), np.uint32)
-                twice[k][cell[once[k][cell]]] = True
-                twice[k][cell[1:][cell[1:] == cell[:-1]]] = True
-                once[k][cell] = True
-        if twice:
-            yield pa.record_batch([pa.array(list(twice), pa.int32()), pa.array([np.packbits(x).tobytes() for x in twice.values()], pa.binary())], ["slice", "cells"])
+                cell, count = np.unique(np.frombuffer(cells.as_buffer(), np.uint32), return_counts=True)
+                held = total.setdefault(k, np.zeros(part, np.uint16))
+                held[cell] = np.minimum(held[cell] + count, limit)
+        if total:
+            bits = [np.packbits([x > 1, x >= limit]).tobytes() for x in total.values()]
+            yield pa.record_batch([pa.array(list(total), pa.int32()), pa.array(bits, pa.binary())], ["slice", "cells"])
 
     schema = "slice int, cells binary"
-    bits = np.zeros((2 * SLICES, part // 8), np.uint8)
+    bits = np.zeros((2, 2 * SLICES, part // 8), np.uint8)
     for r in docs.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(merge, schema).collect():
-        bits[r.slice] = np.frombuffer(bytes(r.cells), np.uint8)
-    return bits.reshape(2, -1)
+        bits[:, r.slice] = np.frombuffer(bytes(r.cells), np.uint8).reshape(2, -1)
+    return bits.reshape(2, 2, -1)
+
+
+def _counted(bits: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Whether both cells of each anchor are marked."""
+    marked = np.ones(len(code), bool)
+    for row in range(2):
+        cell = _cells(code, row)
+        marked &= (bits[row, cell >> np.uint64(3)] >> (np.uint8(7) - (cell & np.uint64(7)).astype(np.uint8))) & 1 > 0
+    return marked
 
 
 def _runs(sketch, window_words: int):
@@ -127,10 +138,8 @@ def _runs(sketch, window_words: int):
     def block(rows: pa.RecordBatch, data, offsets):
         words = split(data, offsets)
         start, place, code = _anchored(words, window_words)
-        maybe = np.ones(len(start), bool)
-        for row, bits in enumerate(sketch.value):
-            cell = _cells(code, row)
-            maybe &= (bits[cell >> np.uint64(3)] >> (np.uint8(7) - (cell & np.uint64(7)).astype(np.uint8))) & 1 > 0
+        repeated, often = sketch.value
+        maybe = _counted(repeated, code)
         start, place, code = start[maybe], place[maybe], code[maybe]
         if not len(start):
             return None
@@ -146,10 +155,18 @@ def _runs(sketch, window_words: int):
         _, at, group, count = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
         again = count[group] > 1
         carries = at[group] == np.arange(len(first))
+        # Runs of frequent anchors go window by window, each to where its equals go.
+        apart = carries & _counted(often, code[first])
+        rows_each = np.where(apart, size, 1)
+        run = np.repeat(np.arange(len(first)), rows_each)
+        first = first[run] + np.arange(len(run)) - np.repeat(np.cumsum(rows_each) - rows_each, rows_each)
+        apart, carries, again = apart[run], carries[run], again[run]
+        size = np.where(apart, 1, size[run])
         row = words.row[start[first]]
         every = (np.int64(1) << size) - 1
         # Runs that carry nothing need no grouping, so they are spread by their own code.
-        anchor = np.where(carries, code[first], mix(start[first].astype(np.uint64) + rows.num_rows, 9)).view(np.int64)
+        meeting = np.where(apart, mix(window[first], 10), code[first])
+        anchor = np.where(carries, meeting, mix(start[first].astype(np.uint64) + rows.num_rows, 9)).view(np.int64)
         return pa.record_batch([
             rows.column("doc_id").take(pa.array(row)), rows.column("text_code").take(pa.array(row)), pa.array(anchor),
             pa.array((start[first] - words.bounds[row]).astype(np.int32)),

@@ -22,3 +22,10 @@ def test_windows_longer_than_a_run(odd_documents):
     rows = [(r.doc_id, r.text) for r in odd_documents.collect()]
     got = [tuple(r) for r in remove_repeats(odd_documents, 100).collect()]
     assert sorted(got, key=str) == sorted(_brute_force(rows, 100), key=str)
+
+
+def test_frequent_anchors_meet_window_by_window(documents):
+    rows = [(r.doc_id, r.text) for r in documents.collect()]
+    for frequent in (2, 5):
+        got = [tuple(r) for r in remove_repeats(documents, frequent=frequent).collect()]
+        assert sorted(got, key=str) == sorted(_brute_force(rows), key=str)
