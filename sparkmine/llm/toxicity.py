@@ -13,10 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.llm.words import Words, in_batches, split
+from sparkmine.plans.io import persist_result
 from sparkmine.sources.tables import read_table
 
 #: Bytes of the word beginnings that are learned beside whole words.
@@ -148,62 +152,98 @@ def _terms(words: Words) -> list[np.ndarray]:
 
 #: The curve without labels: a text without a toxic clause scores 0.02.
 UNLABELLED_CURVE = np.array([-4.0, 1, 1, 1])
+#: Clauses of two observations that stand beside the labelled documents, a clean and a toxic one.
+PRIOR_CLAUSES = np.array([[0.0, 0.0], [5.0, 5.0]])
 
 
 def fit_toxicity_model(labelled: DataFrame, least_documents: int = 4, least_weight: float = 2.0) -> ToxicityModel:
     """Learn terms and the curve from ``labelled(doc_id, text, toxic)``.
 
-    Every other row, by a hash of its id, teaches terms: those in at least `least_documents`
-    toxic documents, with log odds of at least `least_weight`. The others set the curve, so it
-    doesn't trust terms more than new text bears out. Rows without a label are left out. Without
-    labelled rows nothing is learned, and only the grammar's threats score above clean texts.
+    Terms are those in at least `least_documents` toxic documents of each half of the rows, on
+    average, with log odds of at least `least_weight`. The curve is set by how each half, by a
+    hash of the ids, reads with the terms of the other one, so it doesn't trust terms more than
+    new text bears out. With few labels, few terms are learned.
+    Rows without a label are left out. Without labelled rows nothing is learned, and only the
+    grammar's threats score above clean texts.
     """
-    labelled = labelled.where("toxic is not null").withColumn("half", F.pmod(F.xxhash64("doc_id", "text"), F.lit(2)))
+    labelled = labelled.where("toxic is not null").withColumn("half", F.pmod(F.xxhash64("doc_id", "text"), F.lit(2)).cast("int"))
+    counts = [f"{kind}_{half}" for half in (0, 1) for kind in ("good", "bad")]
 
     def count(rows, data, offsets):
         words = split(data, offsets, _NOT_LETTER, lower=True)
-        toxic = rows.column("toxic").to_numpy()
+        side = 2 * rows.column("half").to_numpy() + (rows.column("toxic").to_numpy() > 0)
         code, row = np.concatenate(_terms(words)), np.tile(words.row, 1 + len(PREFIX_BYTES))
         order = np.lexsort((row, code))
         code, row = code[order], row[order]
         new = np.ones(len(code), bool)
         new[1:] = (code[1:] != code[:-1]) | (row[1:] != row[:-1])
         term, group = np.unique(code[new], return_inverse=True)
-        bad = np.bincount(group, weights=toxic[row[new]], minlength=len(term)).astype(np.int64)
-        return pa.record_batch([pa.array(term.view(np.int64)), pa.array(bad), pa.array(np.bincount(group, minlength=len(term)).astype(np.int64) - bad)], ["term", "bad", "good"])
-
-    n_bad, n_good = labelled.where("half = 0").agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*") - F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    terms = labelled.where("half = 0").mapInArrow(in_batches(count), "term long, bad long, good long").where("term <> 0").groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-    weight = F.log((F.col("bad") + 0.5) / (n_bad + 1)) - F.log((F.col("good") + 0.5) / (n_good + 1))
-    learned = terms.where(F.col("bad") >= least_documents).select("term", weight.alias("weight")).where(F.col("weight") >= least_weight).toArrow()
-    code = learned.column("term").to_numpy().view(np.uint64)
-    order = np.argsort(code)
-    model = ToxicityModel(code[order], learned.column("weight").to_numpy()[order], np.zeros(4))
-    held = labelled.sparkSession.sparkContext.broadcast(model)
-
-    def read(rows, data, offsets):
-        clauses = held.value.clauses(data, offsets)
-        return pa.record_batch([pa.array(clauses[:, 0]), pa.array(clauses[:, 1]), rows.column("toxic").cast(pa.int32())], ["heaviest", "total", "toxic"])
-
-    rows = labelled.where("half = 1").mapInArrow(in_batches(read), "heaviest double, total double, toxic int").toArrow()
-    x, y = _features(np.column_stack([rows.column(k).to_numpy() for k in (0, 1)])), rows.column(2).to_numpy()
-    if not len(y):
-        model.curve = UNLABELLED_CURVE
-        return model
-    ridge = np.diag([0.001, 0.1, 0.1, 0.1])
-    for _ in range(30):  # Newton's steps for the logistic curve
-        p = 1 / (1 + np.exp(-x @ model.curve))
-        slope = x.T @ (y - p) - ridge @ model.curve
-        model.curve = model.curve + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, slope)
-        model.curve[1:] = np.maximum(model.curve[1:], 0)  # a toxic clause never lowers the score
-    return model
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> DataFrame:
-    """``doc_id, text, toxic`` of up to `max_labelled` labelled documents, drawn by a hash of the id."""
+        found = np.bincount(4 * group + side[row[new]], minlength=4 * len(term)).astype(np.int64).reshape(-1, 4)
+        return pa.record_batch([pa.array(term.view(np.int64)), *map(pa.array, found.T.copy())], ["term", *counts])
+
+    sizes = {(r.half, r.bad): r["count"] for r in labelled.groupBy("half", (F.col("toxic") > 0).alias("bad")).count().collect()}
+    if not sizes:
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), UNLABELLED_CURVE)
+
+    def weight(halves: tuple[int, ...]) -> Column:
+        """The log odds of a term in the given halves; null if it isn't learned from them."""
+        bad, good = (sum((F.col(f"{kind}_{h}") for h in halves), F.lit(0)) for kind in ("bad", "good"))
+        n_bad, n_good = (sum(sizes.get((h, kind), 0) for h in halves) for kind in (True, False))
+        odds = F.log((bad + 0.5) / (n_bad + 1)) - F.log((good + 0.5) / (n_good + 1))
+        return F.when((bad >= least_documents * len(halves)) & (odds >= least_weight), odds)
+
+    terms = labelled.mapInArrow(in_batches(count), "term long, " + ", ".join(f"{c} long" for c in counts)).where("term <> 0")
+    terms = terms.groupBy("term").agg(*[F.sum(c).alias(c) for c in counts])
+    learned = terms.select("term", weight((0,)).alias("first"), weight((1,)).alias("second"), weight((0, 1)).alias("all"))
+    learned = learned.where("coalesce(first, second, all) is not null").toArrow().sort_by("term")
+
+    def model(name: str) -> ToxicityModel:
+        known = learned.filter(learned.column(name).is_valid())
+        code, weights = known.column("term").to_numpy().view(np.uint64), known.column(name).to_numpy()
+        order = np.argsort(code)
+        return ToxicityModel(code[order], weights[order], UNLABELLED_CURVE)
+
+    fitted = model("all")
+    fitted.curve = _fit_curve([(labelled.where(F.col("half") == half), model(other)) for half, other in ((0, "second"), (1, "first"))])
+    return fitted
+
+
+def _fit_curve(parts: list[tuple[DataFrame, ToxicityModel]]) -> np.ndarray:
+    """The logistic curve over the clauses of labelled rows, each part read with its own model.
+
+    Terms can part toxic from clean rows without an error, and then no finite curve fits best. The
+    penalty and the prior observations keep it finite. A toxic clause never lowers the score.
+    """
+    names = ["heaviest", "total", "beyond"]
+
+    def reader(model: ToxicityModel):
+        held = parts[0][0].sparkSession.sparkContext.broadcast(model)
+
+        def read(rows, data, offsets):
+            x = _features(held.value.clauses(data, offsets))[:, 1:]
+            return pa.record_batch([*map(pa.array, x.T.copy()), pa.array((rows.column("toxic").to_numpy() > 0).astype(float))], [*names, "toxic"])
+
+        return in_batches(read)
+
+    schema = ", ".join(f"{c} double" for c in [*names, "toxic"])
+    prior = [(*map(float, x), float(k)) for k, x in enumerate(_features(PRIOR_CLAUSES)[:, 1:])]
+    rows = parts[0][0].sparkSession.createDataFrame(prior, schema)
+    for labelled, model in parts:
+        rows = rows.unionByName(labelled.mapInArrow(reader(model), schema))
+    # Most documents have no toxic clause, so equal rows are counted and few remain.
+    counted = persist_result(rows.groupBy(*names, "toxic").agg(F.count("*").cast("double").alias("n")), "toxic-clauses")
+    curve = LogisticRegression(labelCol="toxic", weightCol="n", regParam=1e-4, lowerBoundsOnCoefficients=Matrices.dense(1, 3, [0.0] * 3))
+    line = curve.fit(VectorAssembler(inputCols=names, outputCol="features").transform(counted))
+    return np.array([line.intercept, *line.coefficients.toArray()])
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int | None = None) -> DataFrame:
+    """``doc_id, text, toxic`` of all labelled documents or, if `max_labelled` is given, of up to
+    so many, drawn by a hash of the id."""
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    some = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    return docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
+    if max_labelled is not None:
+        labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    return docs.select("doc_id", "text").join(labels, "doc_id")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
