@@ -56,10 +56,15 @@ def rule_statistics(docs: DataFrame, repeat_words: int = 5) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(in_batches(block), f"doc_id {kind}, " + ", ".join(f"{c} long" for c in STATISTICS))
 
 
+#: Steps in which rates are measured, so that rows of equal rates can be counted together.
+_RATE_STEPS = 256
+
+
 def _rates(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """Statistics that do not depend on a document's length."""
+    """Statistics that do not depend on a document's length, in whole steps."""
     words, chars, symbols, dup_lines, repeats, lines = (rows.column(c).to_numpy().astype(float) for c in STATISTICS)
-    return np.stack([np.log2(np.maximum(chars, 1) / np.maximum(words, 1)), np.sqrt(symbols / np.maximum(chars, 1)), np.sqrt(dup_lines / np.maximum(lines, 1)), np.sqrt(repeats / np.maximum(words, 1))], 1)
+    rates = np.stack([np.log2(np.maximum(chars, 1) / np.maximum(words, 1)), np.sqrt(symbols / np.maximum(chars, 1)), np.sqrt(dup_lines / np.maximum(lines, 1)), np.sqrt(repeats / np.maximum(words, 1))], 1)
+    return np.round(rates * _RATE_STEPS) / _RATE_STEPS
 
 
 @dataclass
@@ -67,37 +72,42 @@ class IsolationForest:
     """Trees of random splits; ``trees`` holds (feature, cut, left child, path length) arrays.
 
     Cuts are drawn from the whole cell of a node and not only from where its rows lie, so that
-    regions without rows are cut off early.
+    regions without rows are cut off early. All rows count in every tree, as shares of `SIZE`.
     """
 
+    #: A part with less than two rows of so many is not split further.
+    SIZE = 1024
+
     trees: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     typical: float
 
     @classmethod
-    def fit(cls, x: np.ndarray, low: np.ndarray, high: np.ndarray, n_trees: int = 100, sample: int = 256, seed: int = 0) -> IsolationForest:
-        """Learn from rows `x` in the box between `low` and `high`."""
+    def fit(cls, x: np.ndarray, count: np.ndarray, low: np.ndarray, high: np.ndarray, n_trees: int = 100, seed: int = 0) -> IsolationForest:
+        """Learn from distinct rows `x`, each occurring `count` times, in the box from `low` to `high`."""
         draw = np.random.default_rng(seed)
-        depth = 2 * int(np.ceil(np.log2(max(2, min(sample, len(x))))))
+        depth = 2 * int(np.ceil(np.log2(cls.SIZE)))
+        share = count * (cls.SIZE / count.sum())
         usable = np.flatnonzero(high > low)
         trees = []
         for _ in range(n_trees):
-            rows = x[draw.permutation(len(x))[:sample]]
             nodes: list[list] = [[0, 0.0, 0, 0.0]]
-            todo = [(0, rows, 0, low, high)]
+            todo = [(0, np.arange(len(x)), 0, low, high)]
             while todo:
                 k, part, level, a, b = todo.pop()
-                if level >= depth or len(part) < 2 or not len(usable):
-                    nodes[k] = [0, 0.0, 0, level + _average_path(len(part))]
+                size = share[part].sum()
+                if level >= depth or size < 2 or not len(usable):
+                    nodes[k] = [0, 0.0, 0, level + _average_path(size)]
                     continue
                 f = int(draw.choice(usable))
                 at = draw.uniform(a[f], b[f])
                 nodes[k] = [f, at, len(nodes), 0.0]
-                todo += [(len(nodes), part[part[:, f] <= at], level + 1, a, np.where(np.arange(len(b)) == f, at, b)),
-                         (len(nodes) + 1, part[part[:, f] > at], level + 1, np.where(np.arange(len(a)) == f, at, a), b)]
+                below = x[part, f] <= at
+                todo += [(len(nodes), part[below], level + 1, a, np.where(np.arange(len(b)) == f, at, b)),
+                         (len(nodes) + 1, part[~below], level + 1, np.where(np.arange(len(a)) == f, at, a), b)]
                 nodes += [[0, 0.0, 0, 0.0], [0, 0.0, 0, 0.0]]
             f, at, child, length = zip(*nodes)
             trees.append((np.array(f), np.array(at), np.array(child), np.array(length)))
-        return cls(trees, _average_path(min(sample, len(x))))
+        return cls(trees, _average_path(cls.SIZE))
 
     def anomaly(self, x: np.ndarray) -> np.ndarray:
         """Between 0 and 1; the shorter the mean path, the higher."""
@@ -111,33 +121,54 @@ class IsolationForest:
         return 2 ** (-total / len(self.trees) / max(self.typical, 1e-9))
 
 
-def _average_path(n: int) -> float:
+def _average_path(n: float) -> float:
     """Mean steps of an unsuccessful search in a random tree of n rows."""
     return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
 
 
-def judge(statistics: DataFrame, labels: DataFrame, max_labelled: int = 20_000, lost_share: float = 0.002) -> DataFrame:
+def _labelled_rates(statistics: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct rates of all labelled rows, with the number of good and of bad rows that have them."""
+    names = ["length", "symbols", "lines", "repeats"]
+
+    def read(batches):
+        for rows in batches:
+            yield pa.record_batch([*map(pa.array, _rates(rows).T.copy()), rows.column("quality").cast(pa.int32())], [*names, "quality"])
+
+    rates = statistics.join(labels, "doc_id").mapInArrow(read, ", ".join(f"{c} double" for c in names) + ", quality int")
+    good = F.count_if(F.col("quality") == 1)
+    counted = rates.groupBy(*names).agg(good.alias("good"), (F.count("*") - good).alias("bad")).orderBy(*names).toArrow()
+    return np.stack([counted.column(c).to_numpy() for c in names], 1), counted.column("good").to_numpy(), counted.column("bad").to_numpy()
+
+
+def _quantiles(x: np.ndarray, count: np.ndarray, at: tuple[float, ...]) -> list[np.ndarray]:
+    """Quantiles of each column of distinct rows `x` that occur `count` times."""
+    out = np.empty((len(at), x.shape[1]))
+    for k, column in enumerate(x.T):
+        order = np.argsort(column)
+        total = np.cumsum(count[order])
+        out[:, k] = column[order][np.searchsorted(total, np.array(at) * total[-1])]
+    return list(out)
+
+
+def judge(statistics: DataFrame, labels: DataFrame, lost_share: float = 0.002) -> DataFrame:
     """`statistics` with ``base_failed``, ``anomaly`` and ``kept``.
 
     ``base_failed`` rows have under 10 words, or over a fifth of them in repeated runs. The
     others are kept if their anomaly is at most the threshold that best parts good from bad rows
     of ``labels(doc_id, quality)`` while dropping at most `lost_share` of the good. Forest and
-    threshold come from up to `max_labelled` labelled rows, drawn by a hash of the id. Without
-    good labelled rows, the base rules decide alone. Null statistics don't occur.
+    threshold come from all labelled rows. Without good labelled rows, the base rules decide
+    alone. Null statistics don't occur.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     statistics = statistics.withColumn("base_failed", failed)
     labels = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    known = statistics.where("not base_failed").join(F.broadcast(labels), "doc_id").orderBy("doc_id", *STATISTICS).limit(2 * max_labelled).toArrow()
-    x, good = _rates(known), known.column("quality").to_numpy() == 1
+    x, good, bad = _labelled_rates(statistics.where("not base_failed"), labels)
     if not good.any():
         return statistics.withColumn("anomaly", F.lit(0.0)).withColumn("kept", ~F.col("base_failed"))
-    forest = IsolationForest.fit(x[good], *np.quantile(x, [0.001, 0.999], axis=0))
+    forest = IsolationForest.fit(x[good > 0], good[good > 0], *_quantiles(x, good + bad, (0.001, 0.999)))
     score = forest.anomaly(x)
-    cuts = np.unique(np.append(score, 1.0))
-    lost = 1 - np.searchsorted(np.sort(score[good]), cuts, "right") / good.sum()
-    caught = 1 - np.searchsorted(np.sort(score[~good]), cuts, "right") / max(1, (~good).sum())
+    cuts, place = np.unique(np.append(score, 1.0), return_inverse=True)
+    lost, caught = (1 - np.cumsum(np.bincount(place[:-1], count, len(cuts))) / max(1, count.sum()) for count in (good, bad))
     threshold = float(cuts[np.argmax(np.where(lost <= lost_share, caught - lost, -1))])
     held = statistics.sparkSession.sparkContext.broadcast(forest)
 
