@@ -20,6 +20,32 @@ from pyspark.sql import functions as F
 GROUP_PARTS = 16
 
 
+#: The most rows that are sent whole to every task.
+SHARED_ROWS = 2_000_000
+#: Joined rows that one task puts together, so that its sums fit into memory.
+TASK_ROWS = 2_000_000
+
+
+def join_in_place(rows: DataFrame, links: DataFrame, on: str, keep: str) -> DataFrame:
+    """``rows`` joined to ``links`` on one column, dealt to tasks by the column ``keep`` of `rows`.
+
+    For joins that return many times the rows they read and are then summed by groups within
+    ``keep``: up to `SHARED_ROWS` links go to every task, so the joined rows needn't be shuffled
+    for the sums. With more links this is a plain join. Both sides are read twice.
+    """
+    sizes = rows.groupBy(on).agg(F.count("*").alias("_rows")).join(
+        links.groupBy(on).agg(F.count("*").alias("_links")), on, "full").agg(
+        F.sum("_links").alias("links"), F.sum(F.col("_rows") * F.col("_links")).alias("joined")).first()
+    if (sizes["links"] or 0) > SHARED_ROWS:
+        return rows.join(links, on)
+    return rows.repartition(task_count(rows, sizes["joined"] or 0), keep).join(F.broadcast(links), on)
+
+
+def task_count(df: DataFrame, joined_rows: int) -> int:
+    """Tasks for so many joined rows: the session's number, or more."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-int(joined_rows) // TASK_ROWS))
+
+
 def join_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
     """``rows`` with the few rows of ``values`` of their group (inner join on ``by``).
 

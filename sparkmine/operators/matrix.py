@@ -8,6 +8,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmine.operators.joins import SHARED_ROWS, join_in_place, task_count
+
 
 def to_sparse(df: DataFrame, row_id: str = "row_id", values: str = "vals",
               label: str = "X") -> DataFrame:
@@ -18,18 +20,21 @@ def to_sparse(df: DataFrame, row_id: str = "row_id", values: str = "vals",
         F.col("j").cast("bigint").alias("j"), F.col("v").cast("double").alias("v"))
 
 
-def matmul(a: DataFrame, b: DataFrame) -> DataFrame:
+def matmul(a: DataFrame, b: DataFrame, by_row: bool = False) -> DataFrame:
     """Product of two coordinate matrices ``(i, j, v)``: one row per output cell with at least
     one shared inner index, ``i, j, v``.
 
     Zero entries are dropped before the join. Repeated coordinates need no pre-aggregation:
     the product is bilinear, so summing products of raw entries gives the same cells. The
-    join on the inner index is skew-split by adaptive execution when an index is hot.
+    join on the inner index is skew-split by adaptive execution when an index is hot. With
+    ``by_row``, for a small ``b``, each output row is summed in one task instead, and only entries
+    of ``a`` are shuffled.
     """
     left = a.where(F.col("v") != 0.0).select("i", F.col("j").alias("_m"), F.col("v").alias("_a"))
     right = b.where(F.col("v") != 0.0).select(F.col("i").alias("_m"), F.col("j").alias("_j"),
                                                F.col("v").alias("_b"))
-    products = left.join(right, "_m").select("i", F.col("_j").alias("j"),
+    joined = join_in_place(left, right, "_m", "i") if by_row else left.join(right, "_m")
+    products = joined.select("i", F.col("_j").alias("j"),
                                               (F.col("_a") * F.col("_b")).alias("_p"))
     return products.groupBy("i", "j").agg(F.sum("_p").alias("v"))
 
@@ -56,7 +61,7 @@ def block_matmul(a: DataFrame, b: DataFrame, row_blocks: int, column_blocks: int
         F.col("i").alias("_m"), F.lit(False).alias("_left"), F.col("j").alias("_x"), "v")
 
     # Every later grouping contains the block, so this is the only shuffle.
-    dealt = left.unionByName(right).repartition("_p", "_q")
+    dealt = left.unionByName(right).repartition(row_blocks * column_blocks, "_p", "_q")
     entries = dealt.groupBy("_p", "_q", "_m", "_left", "_x").agg(F.sum("v").alias("v"))
     entry = F.struct("_x", "v")
     met = entries.groupBy("_p", "_q", "_m").agg(
@@ -86,6 +91,7 @@ def product_blocks(a: DataFrame, b: DataFrame, tasks: int,
         F.max("_b").alias("most_b"), F.sum(F.col("_a") * F.col("_b")).alias("products")).first()
     if not sizes["products"]:
         return None
+    tasks = max(tasks, task_count(a, sizes["products"]))
     rows = min(tasks, max(1, round(math.sqrt(tasks * sizes["a"] / sizes["b"]))))
     rows = max(rows, math.ceil(sizes["most_a"] / list_rows))
     columns = max(math.ceil(tasks / rows), math.ceil(sizes["most_b"] / list_rows))
@@ -94,12 +100,12 @@ def product_blocks(a: DataFrame, b: DataFrame, tasks: int,
 
 
 def labelled_product(cells: DataFrame, left: str = "A", right: str = "B") -> DataFrame:
-    """``left x right`` from one table of labelled coordinate entries, in blocks where heavy inner
-    indexes make that the smaller shuffle."""
+    """``left x right`` from one table of labelled coordinate entries. If `right` is large, in blocks
+    where heavy inner indexes make that the smaller shuffle."""
     a, b = cells.where(F.col("label") == left), cells.where(F.col("label") == right)
-    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = product_blocks(a, b, tasks)
-    return matmul(a, b) if blocks is None else block_matmul(a, b, *blocks)
+    small = b.where(F.col("v") != 0.0).count() <= SHARED_ROWS
+    blocks = None if small else product_blocks(a, b, task_count(cells, 0))
+    return matmul(a, b, by_row=small) if blocks is None else block_matmul(a, b, *blocks)
 
 
 def dense_gram(df: DataFrame, values: str = "vals") -> DataFrame:

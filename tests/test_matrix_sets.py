@@ -79,6 +79,14 @@ def test_labelled_product_picks_either_way(spark):
     assert cells(labelled_product(full)) == {(i, j): 40.0 for i in range(40) for j in range(40)}
 
 
+def test_a_small_right_matrix_leaves_products_unshuffled(spark):
+    full = spark.range(40_000).selectExpr("id % 1000 AS i", "id DIV 1000 AS j", "1.0D AS v")
+    cells_ = full.selectExpr("'A' AS label", "*").unionByName(full.where("i < 40").selectExpr("'B' AS label", "*"))
+    product = labelled_product(cells_)
+    assert cells(product) == {(i, j): 40.0 for i in range(1000) for j in range(40)}
+    assert shuffled_rows(product) == 40_000
+
+
 def test_sparse_encoding_skips_nulls_and_zeros(spark):
     df = spark.createDataFrame([(1, [0.0, 2.5, None, -1.0]), (2, None), (3, [])],
                                "row_id bigint, vals array<double>")
