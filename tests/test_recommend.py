@@ -142,3 +142,14 @@ def test_kcore_follows_a_chain_of_removals(spark, monkeypatch):
     rows = spark.createDataFrame(chain + block + [(None, "p", 1.0), ("x", None, 1.0)], "item string, user string, rating double")
     assert sorted(map(tuple, kcore(rows, "item", "user", 2, 2).collect())) == sorted(block)
     assert kcore(rows, "item", "user", 20, 2).count() == 0
+
+
+def test_predictions_are_summed_where_their_ratings_are(spark):
+    """Only ratings are shuffled, not the many products of ratings and similarities."""
+    utility = spark.range(4000).selectExpr("concat('i', id % 40) AS item", "concat('u', id DIV 40) AS user", "1.0D + id % 5 AS rating").where("hash(item, user) % 3 <> 0")
+    neighbors = spark.range(1600).selectExpr("concat('i', id DIV 40) AS target", "concat('i', id % 40) AS neighbor", "0.5D AS sim").where("target <> neighbor")
+    predicted = cf.predict_ratings(utility, neighbors)
+    known = {(r.item, r.user) for r in utility.collect()}
+    assert {(r.item, r.user) for r in predicted.collect()} == {(f"i{i}", f"u{u}") for i in range(40) for u in range(100)} - known
+    plan = predicted._jdf.queryExecution().executedPlan().toString()
+    assert plan[plan.rindex("== Initial Plan =="):].count("Exchange hashpartitioning") == 1
