@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmine.operators.joins import join_group_values, join_in_place, salted_self_join
+from sparkmine.operators.joins import SHARED_ROWS, join_group_values, join_in_place, salted_self_join
 from sparkmine.operators.relational import (filter_min_support, latest_per_key, mean_center,
                                             require_fields)
 from sparkmine.plans.io import persist_result
@@ -260,6 +260,9 @@ def recommendation_reasons(recommended: DataFrame, utility: DataFrame, neighbors
     a recommendation sum to 1. ``neighbors`` are those that the predictions were made with."""
     near = neighbors.select(F.col("target").alias("item"), F.col("neighbor").alias("rated_item"), "sim")
     rated = utility.select(F.col("item").alias("rated_item"), "user", F.col("rating").alias("rated"))
-    found = recommended.select("user", "item").join(near, "item").join(rated, ["rated_item", "user"])
+    # A user has few recommendations, so they meet all of the user's ratings first.
+    if near.count() <= SHARED_ROWS:
+        near = F.broadcast(near)
+    found = recommended.select("user", "item").join(rated, "user").join(near, ["item", "rated_item"])
     total = F.sum("sim").over(Window.partitionBy("user", "item"))
     return found.select("user", "item", "rated_item", "rated", (F.col("sim") / total).alias("weight"))
