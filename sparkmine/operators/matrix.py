@@ -4,6 +4,7 @@ matrices. Absent entries are zero and repeated coordinates add."""
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +34,10 @@ def matmul(a: DataFrame, b: DataFrame, by_row: bool = False) -> DataFrame:
     left = a.where(F.col("v") != 0.0).select("i", F.col("j").alias("_m"), F.col("v").alias("_a"))
     right = b.where(F.col("v") != 0.0).select(F.col("i").alias("_m"), F.col("j").alias("_j"),
                                                F.col("v").alias("_b"))
-    joined = join_in_place(left, right, "_m", "i") if by_row else left.join(right, "_m")
-    products = joined.select("i", F.col("_j").alias("j"),
-                                              (F.col("_a") * F.col("_b")).alias("_p"))
-    return products.groupBy("i", "j").agg(F.sum("_p").alias("v"))
+    parts = join_in_place(left, right, "_m", "i", "_j") if by_row else [left.join(right, "_m")]
+    return reduce(DataFrame.unionByName, [
+        part.groupBy("i", F.col("_j").alias("j")).agg(F.sum(F.col("_a") * F.col("_b")).alias("v"))
+        for part in parts])
 
 
 def block_matmul(a: DataFrame, b: DataFrame, row_blocks: int, column_blocks: int) -> DataFrame:

@@ -1,7 +1,10 @@
+import re
+
 import pytest
 
 from pyspark.sql import functions as F
 
+from sparkmine.operators import joins
 from sparkmine.operators import recommend as cf
 from sparkmine.operators.relational import kcore
 
@@ -153,3 +156,15 @@ def test_predictions_are_summed_where_their_ratings_are(spark):
     assert {(r.item, r.user) for r in predicted.collect()} == {(f"i{i}", f"u{u}") for i in range(40) for u in range(100)} - known
     plan = predicted._jdf.queryExecution().executedPlan().toString()
     assert plan[plan.rindex("== Initial Plan =="):].count("Exchange hashpartitioning") == 1
+
+
+def test_many_links_are_shared_in_parts(spark, monkeypatch):
+    """With more links than are shared at a time, what the ratings are joined to isn't shuffled either."""
+    utility = spark.range(4000).selectExpr("concat('i', id % 40) AS item", "concat('u', id DIV 40) AS user", "1.0D + id % 5 AS rating").where("hash(item, user) % 3 <> 0")
+    neighbors = spark.range(1600).selectExpr("concat('i', id DIV 40) AS target", "concat('i', id % 40) AS neighbor", "0.5D + id % 3 AS sim").where("target <> neighbor")
+    whole = sorted(map(tuple, cf.predict_ratings(utility, neighbors).collect()))
+    monkeypatch.setattr(joins, "SHARED_ROWS", 500)
+    predicted = cf.predict_ratings(utility, neighbors)
+    assert sorted(map(tuple, predicted.collect())) == whole
+    plan = predicted._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(user#\d+, target", plan)
