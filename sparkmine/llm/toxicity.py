@@ -19,6 +19,7 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.llm.membership import mark_possible
 from sparkmine.llm.words import Words, in_batches, split
 from sparkmine.plans.io import persist_result
 from sparkmine.sources.tables import read_table
@@ -156,8 +157,9 @@ UNLABELLED_CURVE = np.array([-4.0, 1, 1, 1])
 PRIOR_CLAUSES = np.array([[0.0, 0.0], [5.0, 5.0]])
 
 
-def fit_toxicity_model(labelled: DataFrame, least_documents: int = 4, least_weight: float = 2.0) -> ToxicityModel:
-    """Learn terms and the curve from ``labelled(doc_id, text, toxic)``.
+def fit_toxicity_model(docs: DataFrame, least_documents: int = 4, least_weight: float = 2.0, labels: DataFrame | None = None) -> ToxicityModel:
+    """Learn terms and the curve from ``docs(doc_id, text, toxic)``, or from ``docs(doc_id, text)``
+    and ``labels(doc_id, toxic)``, which has an id once.
 
     Terms are those in at least `least_documents` toxic documents of each half of the rows, on
     average, with log odds of at least `least_weight`. The curve is set by how each half, by a
@@ -165,8 +167,18 @@ def fit_toxicity_model(labelled: DataFrame, least_documents: int = 4, least_weig
     new text bears out. With few labels, few terms are learned.
     Rows without a label are left out. Without labelled rows nothing is learned, and only the
     grammar's threats score above clean texts.
+
+    With ``labels``, only the texts of labelled documents are shuffled, and only once: the curve
+    joins what was found in the texts and not the texts themselves.
     """
-    labelled = labelled.where("toxic is not null").withColumn("half", F.pmod(F.xxhash64("doc_id", "text"), F.lit(2)).cast("int"))
+    docs = docs.select("doc_id", "text", *(["toxic"] if labels is None else [])).withColumn("half", F.pmod(F.xxhash64("doc_id", "text"), F.lit(2)).cast("int"))
+    if labels is None:
+        docs = docs.where("toxic is not null")
+    else:
+        # Of known size, few labels are sent to the texts instead of shuffling these.
+        labels = persist_result(labels.select("doc_id", "toxic").where("toxic is not null"), "toxicity-labels")
+        docs = mark_possible(docs, labels, "doc_id").where("possible").drop("possible")
+    labelled = docs if labels is None else docs.join(labels, "doc_id")
     counts = [f"{kind}_{half}" for half in (0, 1) for kind in ("good", "bad")]
 
     def count(rows, data, offsets):
@@ -204,32 +216,35 @@ def fit_toxicity_model(labelled: DataFrame, least_documents: int = 4, least_weig
         return ToxicityModel(code[order], weights[order], UNLABELLED_CURVE)
 
     fitted = model("all")
-    fitted.curve = _fit_curve([(labelled.where(F.col("half") == half), model(other)) for half, other in ((0, "second"), (1, "first"))])
+    fitted.curve = _fit_curve([(docs.where(F.col("half") == half), model(other)) for half, other in ((0, "second"), (1, "first"))], labels)
     return fitted
 
 
-def _fit_curve(parts: list[tuple[DataFrame, ToxicityModel]]) -> np.ndarray:
+def _fit_curve(parts: list[tuple[DataFrame, ToxicityModel]], labels: DataFrame | None) -> np.ndarray:
     """The logistic curve over the clauses of labelled rows, each part read with its own model.
 
     Terms can part toxic from clean rows without an error, and then no finite curve fits best. The
     penalty and the prior observations keep it finite. A toxic clause never lowers the score.
     """
     names = ["heaviest", "total", "beyond"]
+    key = "toxic" if labels is None else "doc_id"
 
     def reader(model: ToxicityModel):
         held = parts[0][0].sparkSession.sparkContext.broadcast(model)
 
         def read(rows, data, offsets):
             x = _features(held.value.clauses(data, offsets))[:, 1:]
-            return pa.record_batch([*map(pa.array, x.T.copy()), pa.array((rows.column("toxic").to_numpy() > 0).astype(float))], [*names, "toxic"])
+            return pa.record_batch([*map(pa.array, x.T.copy()), rows.column(key)], [*names, key])
 
         return in_batches(read)
 
     schema = ", ".join(f"{c} double" for c in [*names, "toxic"])
     prior = [(*map(float, x), float(k)) for k, x in enumerate(_features(PRIOR_CLAUSES)[:, 1:])]
     rows = parts[0][0].sparkSession.createDataFrame(prior, schema)
-    for labelled, model in parts:
-        rows = rows.unionByName(labelled.mapInArrow(reader(model), schema))
+    for docs, model in parts:
+        found = docs.select("text", key).mapInArrow(reader(model), ", ".join(f"{c} double" for c in names) + f", {key} {docs.schema[key].dataType.simpleString()}")
+        found = found if labels is None else found.join(labels, "doc_id")
+        rows = rows.unionByName(found.select(*names, (F.col("toxic") > 0).cast("double").alias("toxic")))
     # Most documents have no toxic clause, so equal rows are counted and few remain.
     counted = persist_result(rows.groupBy(*names, "toxic").agg(F.count("*").cast("double").alias("n")), "toxic-clauses")
     curve = LogisticRegression(labelCol="toxic", weightCol="n", regParam=1e-4, lowerBoundsOnCoefficients=Matrices.dense(1, 3, [0.0] * 3))
@@ -237,10 +252,15 @@ def _fit_curve(parts: list[tuple[DataFrame, ToxicityModel]]) -> np.ndarray:
     return np.array([line.intercept, *line.coefficients.toArray()])
 
 
+def document_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id, toxic`` with each labelled id once; an id is toxic if any of its labels is."""
+    return labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int | None = None) -> DataFrame:
     """``doc_id, text, toxic`` of all labelled documents or, if `max_labelled` is given, of up to
     so many, drawn by a hash of the id."""
-    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = document_labels(labels)
     if max_labelled is not None:
         labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     return docs.select("doc_id", "text").join(labels, "doc_id")
@@ -269,6 +289,6 @@ def _fifth(doc_id: Column) -> Column:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from four fifths of the labelled ones."""
     docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
-    model = fit_toxicity_model(labelled_sample(docs, labels.where(~_fifth(F.col("doc_id")))))
+    model = fit_toxicity_model(docs, labels=document_labels(labels.where(~_fifth(F.col("doc_id")))))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", _fifth(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "heaviest_clause")
