@@ -94,10 +94,15 @@ def _later_changes(spark: SparkSession, table_dir: str, last: Column) -> DataFra
     return changes.where(F.col("batch_id") > last)
 
 
+def _bases(spark: SparkSession, table_dir: str) -> tuple[DataFrame, Column]:
+    """All bases, and the batch up to which the last one goes."""
+    bases = spark.read.schema(f"{REVIEW_SCHEMA}, upto bigint").parquet(f"{table_dir}/base")
+    return bases, F.coalesce(bases.select(F.max("upto")).scalar(), F.lit(-1))
+
+
 def read_review_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current review table: the last base and the change sets since, latest per pair."""
-    bases = spark.read.schema(f"{REVIEW_SCHEMA}, upto bigint").parquet(f"{table_dir}/base")
-    last = F.coalesce(bases.select(F.max("upto")).scalar(), F.lit(-1))
+    bases, last = _bases(spark, table_dir)
     base = bases.where(F.col("upto") == last).select(*REVIEW_COLUMNS)
     changes = _later_changes(spark, table_dir, last)
     return upsert_latest(base, base.limit(0) if changes is None else changes.select(*REVIEW_COLUMNS))
@@ -107,8 +112,8 @@ def compact_review_table(spark: SparkSession, table_dir: str) -> None:
     """Fold the change sets so far into a new base, so that reads resolve only later ones.
 
     Run it while no stream writes to the table. Older bases and change sets stay for readers
-    that have begun with them."""
-    changes = _later_changes(spark, table_dir, F.lit(-1))
+    that have begun with them. Without later change sets the last base stays as it is."""
+    changes = _later_changes(spark, table_dir, _bases(spark, table_dir)[1])
     upto = None if changes is None else changes.agg(F.max("batch_id")).first()[0]
     if upto is not None:
         _write_base(read_review_table(spark, table_dir), table_dir, upto)
